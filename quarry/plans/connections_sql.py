@@ -13,7 +13,7 @@ PARSED_SQL = f"""
 WITH v AS (SELECT value, string_split(value, ',') AS f FROM connection_log
            WHERE regexp_full_match(value, '{VALID_LINE_RE}'))
 SELECT f[42] AS label,
-       list_transform([f[1]] || f[5:41], x -> CAST(trim(x) AS DOUBLE)) AS features
+       list_transform([f[1]] || f[5:41], lambda x: CAST(trim(x) AS DOUBLE)) AS features
 FROM v
 """
 
@@ -39,12 +39,11 @@ FROM s
 ASSIGNED_SQL = f"""
 WITH p AS (SELECT row_number() OVER () AS rid, * FROM ({PARSED_SQL})),
      d AS (SELECT p.rid, p.label, c.center_id,
-                  list_sum(list_transform(list_zip(p.features, c.center),
-                                          z -> (z[1] - z[2]) * (z[1] - z[2]))) AS d2
+                  list_distance(p.features, c.center) AS dist
            FROM p, supplied_centers c),
-     b AS (SELECT rid, label, arg_min(center_id, struct_pack(d2 := d2, id := center_id))
-                  AS cluster, min(d2) AS d2 FROM d GROUP BY rid, label)
-SELECT label, cluster, sqrt(d2) AS distance FROM b
+     b AS (SELECT rid, label, arg_min(center_id, struct_pack(dist := dist, id := center_id))
+                  AS cluster, min(dist) AS distance FROM d GROUP BY rid, label)
+SELECT label, cluster, distance FROM b
 """
 
 CLUSTER_LABEL_COUNTS_SQL = f"""
@@ -71,21 +70,22 @@ FROM ({CLUSTER_ENTROPY_SQL})
 """
 
 CLUSTER_LABEL_REPORT_SQL = f"""
+WITH c AS ({CLUSTER_LABEL_COUNTS_SQL}),
+     t AS (SELECT cluster, label, CAST(cluster AS VARCHAR) AS cs, CAST("count" AS VARCHAR) AS ns
+           FROM c)
 SELECT row_number() OVER (ORDER BY cluster, label) AS position,
-       lpad(CAST(cluster AS VARCHAR), greatest(1, length(CAST(cluster AS VARCHAR))), ' ')
-       || lpad(label, greatest(18, length(label)), ' ')
-       || lpad(CAST("count" AS VARCHAR), greatest(8, length(CAST("count" AS VARCHAR))), ' ')
-       AS line
-FROM ({CLUSTER_LABEL_COUNTS_SQL})
+       lpad(cs, CAST(greatest(1, length(cs)) AS INTEGER), ' ')
+       || lpad(label, CAST(greatest(18, length(label)) AS INTEGER), ' ')
+       || lpad(ns, CAST(greatest(8, length(ns)) AS INTEGER), ' ') AS line
+FROM t
 """
 
 NEAREST_CENTER_EXPORT_SQL = f"""
 WITH p AS (SELECT row_number() OVER () AS rid, * FROM ({PARSED_SQL})),
      d AS (SELECT p.rid, p.features, c.center_id,
-                  list_sum(list_transform(list_zip(p.features, c.center),
-                                          z -> (z[1] - z[2]) * (z[1] - z[2]))) AS d2
+                  list_distance(p.features, c.center) AS dist
            FROM p, supplied_centers c)
-SELECT arg_min(center_id, struct_pack(d2 := d2, id := center_id)) AS cluster,
+SELECT arg_min(center_id, struct_pack(dist := dist, id := center_id)) AS cluster,
        any_value(features) AS features
 FROM d GROUP BY rid
 """
