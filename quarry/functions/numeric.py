@@ -29,6 +29,28 @@ def euclidean_distance(a, b) -> Column:
     return F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v))
 
 
+def nearest_kernel():
+    """A NumPy function ``nearest(x, ids, c) -> (ids of nearest rows of c, squared distances)``.
+
+    Centres are scanned in id order and only a strictly smaller distance wins, so exact ties
+    (equal centres) go to the lowest id. Differences are squared directly rather than
+    expanded through norms, which would lose precision on values near 1e9. The function is
+    built inside this factory so task closures carry it by value.
+    """
+    def nearest(x, ids, c):
+        best = np.full(len(x), np.inf)
+        arg = np.zeros(len(x), dtype=np.int64)
+        for j in range(len(c)):
+            d = x - c[j]
+            d2 = np.einsum("ij,ij->i", d, d)
+            better = d2 < best
+            best[better] = d2[better]
+            arg[better] = j
+        return ids[arg], best
+
+    return nearest
+
+
 def nearest_centers(features, center_sets: Sequence[Sequence[tuple[int, Sequence[float]]]]
                     ) -> Column:
     """Struct with ``cluster_<i>`` (long) and ``d2_<i>`` (squared distance) for each centre set.
@@ -48,20 +70,7 @@ def nearest_centers(features, center_sets: Sequence[Sequence[tuple[int, Sequence
                          np.array([v for _, v in ordered], dtype=np.float64)))
     fields = ", ".join(f"cluster_{i} long, d2_{i} double" for i in range(len(prepared)))
 
-    def nearest(x, ids, c):
-        # Centres are scanned in id order and only a strictly smaller distance wins, so
-        # exact ties (equal centres) go to the lowest id. Differences are squared directly
-        # rather than expanded through norms, which would lose precision near 1e9. The
-        # helper is local so the task closure carries it by value.
-        best = np.full(len(x), np.inf)
-        arg = np.zeros(len(x), dtype=np.int64)
-        for j in range(len(c)):
-            d = x - c[j]
-            d2 = np.einsum("ij,ij->i", d, d)
-            better = d2 < best
-            best[better] = d2[better]
-            arg[better] = j
-        return ids[arg], best
+    nearest = nearest_kernel()
 
     @F.pandas_udf(f"struct<{fields}>")
     def score(vectors: pd.Series) -> pd.DataFrame:

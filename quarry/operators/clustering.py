@@ -17,7 +17,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.numeric import nearest_center, nearest_centers
+import numpy as np
+import pandas as pd
+
+from quarry.functions.numeric import nearest_center, nearest_centers, nearest_kernel
 
 # Upper bound on centre values (k x d) shipped to every task. Centres come from a fit with
 # a chosen k or from a supplied table; beyond this bound the caller must reduce k.
@@ -204,30 +207,65 @@ def entropy_sweep(vectors: DataFrame, ks: Iterable[int], seed: int = 1,
         .select(F.col("k").cast("int").alias("k"), "score"))
 
 
+def center_sums(vectors: DataFrame, centers: Centers, features: str = "features"
+                ) -> dict[int, tuple[int, list[float]]]:
+    """For each centre with at least one nearest vector: (count, per-dimension sums).
+
+    Each task reduces its Arrow batches to at most k partial rows in NumPy, so the shuffle
+    carries k rows per task and the driver receives k rows in total.
+    """
+    ordered = sorted(centers, key=lambda t: t[0])
+    ids = np.array([i for i, _ in ordered], dtype=np.int64)
+    c = np.array([v for _, v in ordered], dtype=np.float64)
+    k, dim = c.shape
+    nearest = nearest_kernel()
+
+    def partial(batches):
+        n = np.zeros(k, dtype=np.int64)
+        sums = np.zeros((k, dim))
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            x = np.vstack(pdf[features].to_numpy()).astype(np.float64, copy=False)
+            if x.shape[1] != dim:
+                raise ValueError(f"feature vectors must have the centres' width {dim}")
+            cl, _ = nearest(x, ids, c)
+            pos = np.searchsorted(ids, cl)
+            n += np.bincount(pos, minlength=k)
+            for j in np.unique(pos):
+                sums[j] += x[pos == j].sum(axis=0)
+        hit = np.nonzero(n)[0]
+        yield pd.DataFrame({"cluster": ids[hit], "n": n[hit], "s": list(sums[hit])})
+
+    parts = vectors.select(features).mapInPandas(
+        partial, "cluster long, n long, s array<double>")
+    rows = (parts.groupBy("cluster")
+            .agg(F.sum("n").alias("n"),
+                 F.array(*[F.sum(F.col("s")[i]) for i in range(dim)]).alias("s"))
+            .collect())
+    return {int(r["cluster"]): (int(r["n"]), list(r["s"])) for r in rows}
+
+
 def refine_centers(vectors: DataFrame, centers: Centers, features: str = "features",
                    max_rounds: int = 20, tol: float = 1e-4) -> Centers:
     """Lloyd rounds from supplied centres until no centre moves more than ``tol``.
 
     A round assigns every vector to its nearest centre (ties to the lowest id) and moves
     each centre to the mean of its vectors; a centre with no vectors stays. Each round is
-    one aggregate pass over the persisted vectors that returns k sums to the driver.
+    one pass over the persisted vectors that returns k partial sums to the driver.
     """
-    dim = len(centers[0][1])
-    x = F.col(features)
     cached = vectors.select(features).persist(StorageLevel.MEMORY_AND_DISK)
-    current = [(i, list(c)) for i, c in centers]
+    current = sorted(((i, list(c)) for i, c in centers), key=lambda t: t[0])
     try:
         for _ in range(max_rounds):
-            best = nearest_center(x, current)["cluster"]
-            sums = (cached.groupBy(best.alias("cluster"))
-                    .agg(F.count(F.lit(1)).alias("n"),
-                         F.array(*[F.sum(x[i]) for i in range(dim)]).alias("s"))
-                    .collect())
-            moved = {int(r["cluster"]): [v / r["n"] for v in r["s"]] for r in sums}
-            shift = 0.0
-            nxt = []
+            sums = center_sums(cached, current, features)
+            nxt, shift = [], 0.0
             for i, c in current:
-                new = moved.get(i, c)
+                if i in sums:
+                    n, s = sums[i]
+                    new = [v / n for v in s]
+                else:
+                    new = c
                 shift = max(shift, math.sqrt(sum((a - b) ** 2 for a, b in zip(new, c))))
                 nxt.append((i, new))
             current = nxt

@@ -53,11 +53,17 @@ def classify_records(lines: DataFrame, value: str = "value") -> DataFrame:
             .withColumn("features", F.when(valid, _features(v))))
 
 
-def parse_records(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Valid lines as ``(label string, features array<double>)``; invalid lines are left out."""
-    return (classify_records(lines.select(value), value)
-            .where(F.col("valid"))
-            .select("label", "features"))
+def parse_records(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
+                  ) -> DataFrame:
+    """Valid lines as ``(label string, features array<double>)``; invalid lines are left out.
+
+    The shape check runs once per line as a filter; label and features are then taken
+    without re-checking. ``keep`` names further input columns to carry along.
+    """
+    v = F.col(value)
+    return (lines.select(value, *keep).where(is_valid_record(v))
+            .select(F.element_at(F.split(v, ",", -1), N_FIELDS).alias("label"),
+                    _features(v).alias("features"), *keep))
 
 
 def quarantine_records(lines: DataFrame, value: str = "value") -> DataFrame:

@@ -167,34 +167,53 @@ def kmeans_fit(spark: SparkSession, folder: str, k: int = 100, seed: int = SEED)
 def fitted_distances(spark: SparkSession, folder: str, k: int = 100,
                      seed: int = SEED) -> DataFrame:
     """Fit k-means and give every valid record ``(label, cluster, distance)`` to its nearest
-    fitted centre, for ranking unusual connections."""
-    vectors = connection_vectors(spark, folder)
-    centers = clustering.fit_kmeans(vectors.select("features"), k, seed)
-    assigned = clustering.assign(vectors, centers)
-    return assigned.select("label", F.col("cluster").cast("int").alias("cluster"), "distance")
+    fitted centre, for ranking unusual connections.
+
+    The parsed records are persisted for the fit and written once with their distances, so
+    the returned frame does not parse or score again when it is read.
+    """
+    work = new_work_dir(spark, "fitted-distances")
+    vectors = connection_vectors(spark, folder).persist()
+    try:
+        centers = clustering.fit_kmeans(vectors.select("features"), k, seed)
+        assigned = clustering.assign(vectors, centers).select(
+            "label", F.col("cluster").cast("int").alias("cluster"), "distance")
+        return spark.read.parquet(_write_parquet(assigned, f"{work}/distances"))
+    finally:
+        vectors.unpersist()
 
 
 def fitted_cluster_label_report(spark: SparkSession, folder: str, k: int = 2,
                                 seed: int = SEED) -> DataFrame:
     """Fit k-means and count records per (cluster, label); the fixed-width lines ordered by
-    cluster, then label, are logged."""
-    vectors = connection_vectors(spark, folder)
-    centers = clustering.fit_kmeans(vectors.select("features"), k, seed)
-    counts = clustering.cluster_label_counts(clustering.assign(vectors, centers))
-    counts = counts.select(F.col("cluster").cast("int").alias("cluster"), "label", "count")
-    report = counts.orderBy("cluster", "label").select(
-        fixed_width_line("cluster", "label", "count").alias("line"))
-    for row in report.toLocalIterator():
-        log.info(row["line"])
-    return counts
+    cluster, then label, are logged.
+
+    The count table (at most k x labels rows) is computed once and reused for the report
+    and the result.
+    """
+    vectors = connection_vectors(spark, folder).persist()
+    try:
+        centers = clustering.fit_kmeans(vectors.select("features"), k, seed)
+        counts = clustering.cluster_label_counts(clustering.assign(vectors, centers))
+        rows = counts.select(F.col("cluster").cast("int").alias("cluster"), "label",
+                             "count").orderBy("cluster", "label").collect()
+    finally:
+        vectors.unpersist()
+    result = spark.createDataFrame(rows, "cluster int, label string, count long")
+    for row in result.select(fixed_width_line("cluster", "label", "count")).collect():
+        log.info(row[0])
+    return result
 
 
-def raw_k_sweep(spark: SparkSession, folder: str, ks=RAW_KS, seed: int = SEED) -> DataFrame:
+def raw_k_sweep(spark: SparkSession, folder: str, ks=RAW_KS, seed: int = SEED,
+                parallelism: int = 1) -> DataFrame:
     """Log the label histogram, then fit k-means on raw vectors for each k and report the
-    mean distance to the nearest centre: ``(k, score)``."""
+    mean distance to the nearest centre: ``(k, score)``. Fits share one persisted copy of the
+    vectors and up to ``parallelism`` of them run at once."""
     for row in label_histogram(spark, folder).orderBy("position").toLocalIterator():
         log.info("%s %s", row["label"], row["count"])
-    return clustering.k_sweep(connection_vectors(spark, folder), ks, seed)
+    return clustering.k_sweep(connection_vectors(spark, folder), ks, seed,
+                              parallelism=parallelism)
 
 
 def standardized_k_sweep(spark: SparkSession, folder: str, ks=STANDARDIZED_KS,
@@ -237,10 +256,8 @@ def export_cluster_sample(spark: SparkSession, lines: DataFrame, output: str, k:
     With ``key_cols`` the sample is keyed on those columns; otherwise Spark's seeded
     Bernoulli sampler is used, which repeats on the same input layout.
     """
-    keep = ["value"] + list(key_cols or [])
-    lines = spread(lines.select(*keep))
-    parsed = records.classify_records(lines).where(F.col("valid")).drop("valid", "value")
-    parsed = parsed.persist()
+    lines = spread(lines.select("value", *(key_cols or [])))
+    parsed = records.parse_records(lines, keep=tuple(key_cols or ())).persist()
     try:
         centers = clustering.fit_kmeans(parsed.select("features"), k, seed)
         if key_cols:
