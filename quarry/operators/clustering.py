@@ -134,13 +134,23 @@ def centers_frame(spark: SparkSession, centers: Centers, id_col: str = "cluster"
 def center_sizes(spark: SparkSession, vectors: DataFrame, centers: Centers,
                  features: str = "features", id_col: str = "cluster",
                  id_type: str = "int") -> DataFrame:
-    """``(id, center, size)``: each centre with the number of vectors nearest to it."""
-    sizes = (assign(vectors, centers, features, "_c")
-             .groupBy("_c").agg(F.count(F.lit(1)).alias("size")))
-    frame = centers_frame(spark, centers, id_col, id_type)
-    return (frame.join(F.broadcast(sizes), frame[id_col] == sizes["_c"], "left")
-            .select(frame[id_col].alias(id_col), "center",
-                    F.coalesce("size", F.lit(0)).cast("long").alias("size")))
+    """``(id, center, size)``: each centre with the number of vectors nearest to it.
+
+    Sizes come from one counting pass that returns k x (d + 1) partial rows; centres that
+    attract no vector get size 0.
+    """
+    sums = center_sums(vectors, centers, features)
+    return spark.createDataFrame(
+        [(i, c, sums.get(i, (0, None))[0]) for i, c in centers],
+        f"{id_col} {id_type}, center array<double>, size long")
+
+
+def _persisted(df: DataFrame) -> tuple[DataFrame, bool]:
+    """``df`` persisted (memory, spilling to disk) and whether this call persisted it."""
+    level = df.storageLevel
+    if level.useMemory or level.useDisk:
+        return df, False
+    return df.persist(StorageLevel.MEMORY_AND_DISK), True
 
 
 def _fit_all(vectors: DataFrame, ks: Sequence[int], seed: int, features: str,
@@ -211,8 +221,9 @@ def center_sums(vectors: DataFrame, centers: Centers, features: str = "features"
                 ) -> dict[int, tuple[int, list[float]]]:
     """For each centre with at least one nearest vector: (count, per-dimension sums).
 
-    Each task reduces its Arrow batches to at most k partial rows in NumPy, so the shuffle
-    carries k rows per task and the driver receives k rows in total.
+    Each task reduces its Arrow batches to per-centre counts and sums in NumPy and emits
+    them as (centre, position, value) rows, so the shuffle carries k x (d + 1) rows per task
+    and the driver receives k x (d + 1) rows in total.
     """
     ordered = sorted(centers, key=lambda t: t[0])
     ids = np.array([i for i, _ in ordered], dtype=np.int64)
@@ -235,15 +246,23 @@ def center_sums(vectors: DataFrame, centers: Centers, features: str = "features"
             for j in np.unique(pos):
                 sums[j] += x[pos == j].sum(axis=0)
         hit = np.nonzero(n)[0]
-        yield pd.DataFrame({"cluster": ids[hit], "n": n[hit], "s": list(sums[hit])})
-
-    parts = vectors.select(features).mapInPandas(
-        partial, "cluster long, n long, s array<double>")
-    rows = (parts.groupBy("cluster")
-            .agg(F.sum("n").alias("n"),
-                 F.array(*[F.sum(F.col("s")[i]) for i in range(dim)]).alias("s"))
-            .collect())
-    return {int(r["cluster"]): (int(r["n"]), list(r["s"])) for r in rows}
+        # long format: one row per (centre, position); position -1 carries the count
+        block = np.column_stack([n[hit].astype(np.float64), sums[hit]])
+        yield pd.DataFrame({"cluster": np.repeat(ids[hit], dim + 1),
+                            "pos": np.tile(np.arange(-1, dim), len(hit)),
+                            "v": block.ravel()})
+
+    parts = vectors.select(features).mapInPandas(partial, "cluster long, pos int, v double")
+    rows = parts.groupBy("cluster", "pos").agg(F.sum("v").alias("v")).collect()
+    counts: dict[int, int] = {}
+    totals: dict[int, list[float]] = {}
+    for r in rows:
+        cid = int(r["cluster"])
+        if r["pos"] < 0:
+            counts[cid] = int(round(r["v"]))
+        else:
+            totals.setdefault(cid, [0.0] * dim)[r["pos"]] = r["v"]
+    return {cid: (counts[cid], totals.get(cid, [0.0] * dim)) for cid in counts}
 
 
 def refine_centers(vectors: DataFrame, centers: Centers, features: str = "features",
@@ -254,7 +273,7 @@ def refine_centers(vectors: DataFrame, centers: Centers, features: str = "featur
     each centre to the mean of its vectors; a centre with no vectors stays. Each round is
     one pass over the persisted vectors that returns k partial sums to the driver.
     """
-    cached = vectors.select(features).persist(StorageLevel.MEMORY_AND_DISK)
+    cached, owned = _persisted(vectors)
     current = sorted(((i, list(c)) for i, c in centers), key=lambda t: t[0])
     try:
         for _ in range(max_rounds):
@@ -272,7 +291,8 @@ def refine_centers(vectors: DataFrame, centers: Centers, features: str = "featur
             if shift <= tol:
                 break
     finally:
-        cached.unpersist()
+        if owned:
+            cached.unpersist()
     return current
 
 

@@ -146,9 +146,14 @@ def _write_parquet(df: DataFrame, path: str) -> str:
 def kmeans_refine_supplied(spark: SparkSession, folder: str) -> DataFrame:
     """Lloyd rounds from the supplied centres (20 at most, stopping when no centre moves
     more than 1e-4); ``(center_id, center, size)`` of the final centres."""
-    vectors = connection_vectors(spark, folder)
-    final = clustering.refine_centers(vectors, supplied(spark, folder))
-    return clustering.center_sizes(spark, vectors, final, id_col="center_id", id_type="long")
+    centers = supplied(spark, folder)
+    vectors = connection_vectors(spark, folder).select("features").persist()
+    try:
+        final = clustering.refine_centers(vectors, centers)
+        return clustering.center_sizes(spark, vectors, final, id_col="center_id",
+                                       id_type="long")
+    finally:
+        vectors.unpersist()
 
 
 # -- fitted k-means ----------------------------------------------------------------------
@@ -158,8 +163,7 @@ def kmeans_fit(spark: SparkSession, folder: str, k: int = 100, seed: int = SEED)
     vectors = connection_vectors(spark, folder).select("features").persist()
     try:
         centers = clustering.fit_kmeans(vectors, k, seed)
-        out = clustering.center_sizes(spark, vectors, centers)
-        return spark.createDataFrame(out.collect(), out.schema)
+        return clustering.center_sizes(spark, vectors, centers)
     finally:
         vectors.unpersist()
 
@@ -222,16 +226,24 @@ def standardized_k_sweep(spark: SparkSession, folder: str, ks=STANDARDIZED_KS,
     mean distance of the standardized vectors: ``(k, score)``."""
     for row in label_histogram(spark, folder).orderBy("position").toLocalIterator():
         log.info("%s %s", row["label"], row["count"])
-    vectors = features.standardize(connection_vectors(spark, folder))
-    return clustering.k_sweep(vectors, ks, seed, parallelism=parallelism)
+    parsed = connection_vectors(spark, folder).select("features").persist()
+    try:
+        return clustering.k_sweep(features.standardize(parsed), ks, seed,
+                                  parallelism=parallelism)
+    finally:
+        parsed.unpersist()
 
 
 def standardized_entropy_sweep(spark: SparkSession, folder: str, ks=STANDARDIZED_KS,
                                seed: int = SEED, parallelism: int = 5) -> DataFrame:
     """Fit k-means on standardized vectors for each k and score each fit by size-weighted
     label entropy: ``(k, score)``."""
-    vectors = features.standardize(connection_vectors(spark, folder))
-    return clustering.entropy_sweep(vectors, ks, seed, parallelism=parallelism)
+    parsed = connection_vectors(spark, folder).persist()
+    try:
+        return clustering.entropy_sweep(features.standardize(parsed), ks, seed,
+                                        parallelism=parallelism)
+    finally:
+        parsed.unpersist()
 
 
 def cluster_sample_export(spark: SparkSession, folder: str, output: str | None = None,
