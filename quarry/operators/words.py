@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import word_tokens
+from quarry.operators.relational import column_at
 
 # Oracle for the batch word count over a table ``lines(value)``: lower-case, blank the
 # punctuation, drop trailing spaces, split at single spaces (an all-space text gives no token,
@@ -19,14 +20,18 @@ SELECT word, count(*) AS "count" FROM w GROUP BY word
 """
 
 
-def tokens(df: DataFrame, column: str, fold: bool = True, name: str = "word") -> DataFrame:
-    """One row per token of ``column`` (see ``word_tokens``); null text gives none."""
-    return df.select(F.explode(word_tokens(F.col(column), fold)).alias(name))
+def tokens(df: DataFrame, column: str | int, fold: bool = True, name: str = "word"
+           ) -> DataFrame:
+    """One row per token of ``column`` (see ``word_tokens``); null text gives none.
+
+    ``column`` is a name, or a zero-based position whose value is rendered as text.
+    """
+    return df.select(F.explode(word_tokens(column_at(df, column), fold)).alias(name))
 
 
-def word_count(df: DataFrame, column: str, fold: bool = True, drop_empty: bool = False,
+def word_count(df: DataFrame, column: str | int, fold: bool = True, drop_empty: bool = False,
                name: str = "word") -> DataFrame:
-    """Count tokens of a text column: ``(word, count)``.
+    """Count tokens of a text column (by name or position): ``(word, count)``.
 
     ``fold`` lower-cases and blanks ``. , ! ?`` and newlines first; ``drop_empty`` leaves out
     the empty token. Tokens are exploded in the scan stage and partially counted per task,

@@ -19,6 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.functions.text import last_field, word_tokens
 
 
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """A stream of text lines read from a TCP socket (column ``value``).
+
+    The socket source keeps no offsets, so it cannot replay after a failure; use it for
+    demonstrations and a file or message-bus source in production.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", port).load()
+
+
 def token_counts(lines: DataFrame, column: str = "value") -> DataFrame:
     """Running count of every space-separated token, case and punctuation kept.
 
@@ -44,6 +53,7 @@ def run_complete(agg: DataFrame, snapshots: str, checkpoint: str,
                  ) -> StreamingQuery:
     """Start ``agg`` in complete mode, writing the whole result table after every batch.
 
+    ``snapshots`` is a folder, or ``"console"`` to print each complete table instead.
     With ``available_now`` the query processes what is there (in as many micro-batches as
     the source's per-trigger limits give) and stops; otherwise it runs on ``processing_time``
     until stopped.
@@ -51,9 +61,11 @@ def run_complete(agg: DataFrame, snapshots: str, checkpoint: str,
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{snapshots.rstrip('/')}/epoch={batch_id}")
 
-    writer = (agg.writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(write_snapshot))
+    writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    if snapshots == "console":
+        writer = writer.format("console").option("truncate", "false")
+    else:
+        writer = writer.foreachBatch(write_snapshot)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -76,3 +76,34 @@ def test_ordered_positions_match_a_sort(spark):
     assert sorted(r["position"] for r in got) == list(range(1, 501))
     key = lambda r: ((r["count"] is not None, r["count"] or 0), (r["word"] is not None, r["word"] or ""))
     assert [key(r) for r in sorted(got, key=lambda r: r["position"])] == sorted(key(r) for r in got)
+
+
+def test_literal_pairs_sorted_into_partitions(spark, tmp_dir):
+    from quarry.operators.relational import sort_into_partitions
+    from quarry.sources.literal import pairs_frame
+    pairs = pairs_frame(spark, [("hello", 4), ("nihao", 6), ("hhh", 1), ("dsf", 3), ("sdf", 56)])
+    ordered = sort_into_partitions(pairs, [F.col("count").asc(), F.col("word").asc()], 10)
+    out = f"{tmp_dir}/pairs"
+    ordered.select(pair_line("word", "count").alias("value")).write.text(out)
+    parts = sorted(glob.glob(os.path.join(out, "part-*")))
+    lines = [ln.rstrip("\n") for p in parts for ln in open(p, encoding="utf-8")]
+    assert lines == ["(hhh,1)", "(dsf,3)", "(hello,4)", "(nihao,6)", "(sdf,56)"]
+
+
+def test_log_series(spark):
+    import math
+    from quarry.sources.literal import log_series
+    rows = log_series(spark, 1000, partitions=4).collect()
+    assert len(rows) == 1000
+    assert all(r["ln_x"] == pytest.approx(math.log(r["x"]), rel=1e-15) for r in rows)
+
+
+def test_word_count_by_position_and_short_strings(spark):
+    from quarry.operators.relational import non_empty, shorter_than
+    from quarry.operators.words import word_count
+    df = spark.createDataFrame([(1, "A b"), (2, "b")], "id int, text string")
+    got = {r["word"]: r["count"] for r in word_count(df, 1).collect()}
+    assert got == {"a": 1, "b": 2}
+    s = spark.createDataFrame([("a" * 19,), ("a" * 18 + "😀",), ("",), (None,)], "s string")
+    assert shorter_than(s, "s", 20).count() == 2
+    assert non_empty(s, "s").count() == 3
