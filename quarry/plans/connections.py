@@ -123,19 +123,30 @@ def _report(counts: DataFrame, path: str, num_partitions: int = 1) -> DataFrame:
 
 
 def cluster_label_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The supplied-centre cluster-by-label counts as a fixed-width text report."""
+    """The supplied-centre cluster-by-label counts as a fixed-width text report.
+
+    The count table is written once to the job's folder; the report lines and the returned
+    positions both read that table, so the records are parsed and scored once.
+    """
     work = new_work_dir(spark, "cluster-label-report")
-    return _report(cluster_label_counts(spark, folder), f"{work}/report")
+    counts = spark.read.parquet(_write_parquet(cluster_label_counts(spark, folder),
+                                               f"{work}/counts"))
+    return _report(counts, f"{work}/report")
 
 
 def nearest_center_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export ``cluster,f1,...,f38`` lines (nearest supplied centre, no label) and return
-    ``(cluster, features)``."""
+    ``(cluster, features)``.
+
+    The assigned rows are written once as Parquet; the text lines are written from that
+    table, so records are parsed and scored once.
+    """
     work = new_work_dir(spark, "nearest-center-export")
     assigned = clustering.assign(connection_vectors(spark, folder), supplied(spark, folder))
-    out = assigned.select("cluster", "features")
-    write_lines(out, csv_vector_line("cluster", "features"), f"{work}/lines")
-    return spark.read.parquet(_write_parquet(out, f"{work}/rows"))
+    rows = spark.read.parquet(_write_parquet(assigned.select("cluster", "features"),
+                                             f"{work}/rows"))
+    write_lines(rows, csv_vector_line("cluster", "features"), f"{work}/lines")
+    return rows
 
 
 def _write_parquet(df: DataFrame, path: str) -> str:
@@ -192,20 +203,22 @@ def fitted_cluster_label_report(spark: SparkSession, folder: str, k: int = 2,
     """Fit k-means and count records per (cluster, label); the fixed-width lines ordered by
     cluster, then label, are logged.
 
-    The count table (at most k x labels rows) is computed once and reused for the report
-    and the result.
+    The count table (at most k x labels rows) is written once to the job's folder and both
+    the printed report and the result read it.
     """
+    work = new_work_dir(spark, "fitted-cluster-label-report")
     vectors = connection_vectors(spark, folder).persist()
     try:
         centers = clustering.fit_kmeans(vectors.select("features"), k, seed)
         counts = clustering.cluster_label_counts(clustering.assign(vectors, centers))
-        rows = counts.select(F.col("cluster").cast("int").alias("cluster"), "label",
-                             "count").orderBy("cluster", "label").collect()
+        counts = counts.select(F.col("cluster").cast("int").alias("cluster"), "label", "count")
+        result = spark.read.parquet(_write_parquet(counts, f"{work}/counts"))
     finally:
         vectors.unpersist()
-    result = spark.createDataFrame(rows, "cluster int, label string, count long")
-    for row in result.select(fixed_width_line("cluster", "label", "count")).collect():
-        log.info(row[0])
+    report = result.orderBy("cluster", "label").select(
+        fixed_width_line("cluster", "label", "count").alias("line"))
+    for row in report.toLocalIterator():
+        log.info(row["line"])
     return result
 
 
