@@ -112,6 +112,25 @@ def entropy_score_supplied(spark: SparkSession, folder: str) -> DataFrame:
     return clustering.entropy_score(ent, len(centers))
 
 
+def supplied_center_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """``(center_id, size)``: valid vectors nearest to each supplied centre, 0 for a centre
+    that attracts none (ties to the lowest id, so of two equal centres only the first
+    gathers vectors)."""
+    vectors = connection_vectors(spark, folder).select("features")
+    sized = clustering.center_sizes(spark, vectors, supplied(spark, folder),
+                                    id_col="center_id", id_type="long")
+    return sized.select("center_id", "size")
+
+
+def label_distance_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label: ``n``, ``mean_distance`` and ``max_distance`` of its valid records to their
+    nearest supplied centre, a profile for choosing per-label anomaly thresholds."""
+    assigned = clustering.assign(connection_vectors(spark, folder), supplied(spark, folder))
+    return assigned.groupBy("label").agg(F.count(F.lit(1)).alias("n"),
+                                         F.avg("distance").alias("mean_distance"),
+                                         F.max("distance").alias("max_distance"))
+
+
 def _report(counts: DataFrame, path: str, num_partitions: int = 1) -> DataFrame:
     """Write fixed-width ``cluster label count`` lines ordered by cluster, then label, and
     return them with their 1-based position."""

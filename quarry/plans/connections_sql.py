@@ -90,6 +90,18 @@ SELECT arg_min(center_id, struct_pack(dist := dist, id := center_id)) AS cluster
 FROM d GROUP BY rid
 """
 
+SUPPLIED_CENTER_SIZES_SQL = f"""
+WITH a AS ({ASSIGNED_SQL})
+SELECT c.center_id, count(a.cluster) AS size
+FROM supplied_centers c LEFT JOIN a ON a.cluster = c.center_id
+GROUP BY c.center_id
+"""
+
+LABEL_DISTANCE_SUMMARY_SQL = f"""
+SELECT label, count(*) AS n, avg(distance) AS mean_distance, max(distance) AS max_distance
+FROM ({ASSIGNED_SQL}) GROUP BY label
+"""
+
 CONNECTION_ORACLES = {
     "connection_parse": PARSED_SQL,
     "label_histogram": LABEL_HISTOGRAM_SQL,
@@ -101,4 +113,6 @@ CONNECTION_ORACLES = {
     "entropy_score_supplied": ENTROPY_SCORE_SQL,
     "cluster_label_report": CLUSTER_LABEL_REPORT_SQL,
     "nearest_center_export": NEAREST_CENTER_EXPORT_SQL,
+    "supplied_center_sizes": SUPPLIED_CENTER_SIZES_SQL,
+    "label_distance_summary": LABEL_DISTANCE_SUMMARY_SQL,
 }
