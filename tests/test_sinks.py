@@ -107,3 +107,15 @@ def test_word_count_by_position_and_short_strings(spark):
     s = spark.createDataFrame([("a" * 19,), ("a" * 18 + "😀",), ("",), (None,)], "s string")
     assert shorter_than(s, "s", 20).count() == 2
     assert non_empty(s, "s").count() == 3
+
+
+def test_positions_split_a_hot_key_over_partitions(spark):
+    from pyspark.sql.functions import spark_partition_id
+    # a third of the rows share one (word, count) pair
+    rows = [("hot", 5)] * 300 + [(f"w{i}", i) for i in range(600)]
+    df = spark.createDataFrame(rows, "word string, count int")
+    order = [F.col("count").asc_nulls_first(), F.col("word").asc_nulls_first()]
+    ranked = ordered_positions(df, order, 6)
+    assert sorted(r["position"] for r in ranked.collect()) == list(range(1, 901))
+    per_part = ranked.where(F.col("word") == "hot").groupBy(spark_partition_id()).count().collect()
+    assert len(per_part) > 1
