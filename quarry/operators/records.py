@@ -57,13 +57,16 @@ def parse_records(lines: DataFrame, value: str = "value", keep: tuple[str, ...]
                   ) -> DataFrame:
     """Valid lines as ``(label string, features array<double>)``; invalid lines are left out.
 
-    The shape check runs once per line as a filter; label and features are then taken
-    without re-checking. ``keep`` names further input columns to carry along.
+    Each line yields zero or one record (an ``inline`` of an optional one-element array), so
+    the shape check runs once per line and label and features are taken without re-checking.
+    Being a generator rather than a filter, the check stays where the lines are: after a
+    spread of a single-split input it runs on every core instead of in the scan task.
+    ``keep`` names further input columns to carry along.
     """
     v = F.col(value)
-    return (lines.select(value, *keep).where(is_valid_record(v))
-            .select(F.element_at(F.split(v, ",", -1), N_FIELDS).alias("label"),
-                    _features(v).alias("features"), *keep))
+    record = F.struct(F.element_at(F.split(v, ",", -1), N_FIELDS).alias("label"),
+                      _features(v).alias("features"), *[F.col(c) for c in keep])
+    return lines.select(F.inline(F.when(is_valid_record(v), F.array(record))))
 
 
 def quarantine_records(lines: DataFrame, value: str = "value") -> DataFrame:
