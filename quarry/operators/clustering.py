@@ -124,13 +124,6 @@ def fit_kmeans(vectors: DataFrame, k: int, seed: int = 1, features: str = "featu
     return [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
 
 
-def centers_frame(spark: SparkSession, centers: Centers, id_col: str = "cluster",
-                  id_type: str = "int") -> DataFrame:
-    """A small DataFrame ``(id, center array<double>)`` from collected centres."""
-    return spark.createDataFrame([(i, c) for i, c in centers],
-                                 f"{id_col} {id_type}, center array<double>")
-
-
 def center_sizes(spark: SparkSession, vectors: DataFrame, centers: Centers,
                  features: str = "features", id_col: str = "cluster",
                  id_type: str = "int") -> DataFrame:

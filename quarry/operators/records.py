@@ -38,21 +38,6 @@ def _features(value: Column) -> Column:
     return nums.cast("array<double>")
 
 
-def classify_records(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``valid``, ``label`` and ``features`` to a DataFrame of record lines.
-
-    ``label`` and ``features`` are null for invalid lines, which callers route to a
-    quarantine. The numbers are cast only after the line shape has been checked, so ANSI
-    casts never see bad text.
-    """
-    v = F.col(value)
-    valid = is_valid_record(v)
-    return (lines
-            .withColumn("valid", valid)
-            .withColumn("label", F.when(valid, F.element_at(F.split(v, ",", -1), N_FIELDS)))
-            .withColumn("features", F.when(valid, _features(v))))
-
-
 def parse_records(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
                   ) -> DataFrame:
     """Valid lines as ``(label string, features array<double>)``; invalid lines are left out.

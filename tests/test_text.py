@@ -66,3 +66,11 @@ def test_merge_tallies_adds_counts_and_keeps_case(spark):
     new = spark.createDataFrame([("kalo", 3), ("new", 1)], "word string, count long")
     got = {r["word"]: r["count"] for r in merge_tallies(stored, new).collect()}
     assert got == {"Kalo": 2, "kalo": 8, "new": 1}
+
+
+def test_euclidean_distance_column(spark):
+    import math
+    from quarry.functions.numeric import euclidean_distance
+    df = spark.createDataFrame([([0.0, 0.0, 7.0], [50.0, 1.0, 7.0])], "a array<double>, b array<double>")
+    got = df.select(euclidean_distance("a", "b")).first()[0]
+    assert got == math.sqrt(2501)
