@@ -2,7 +2,7 @@
 k-means fits, sweeps over k and exports.
 
 ``connection_log`` holds one headerless comma-separated record per row (column ``value``);
-``supplied_centers`` holds reference centres ``(center_id, center)`` in feature order.
+``supplied_centers`` holds given cluster centres ``(center_id, center)`` in feature order.
 """
 
 from __future__ import annotations

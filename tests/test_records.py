@@ -32,6 +32,7 @@ ODD_VALID = [
     _line([" 7"] + ["1e3"] + [0] * 36, "normal."),  # leading space and exponent
     _line(_vec(0, 0, 7), "normal.") + ",,",          # trailing empty fields dropped
 ]
+# Deliberately corrupted lines, made up for the test.
 INVALID = [
     "",
     ",,,",
