@@ -61,8 +61,18 @@ def feature_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid vector standardized by the per-dimension mean and population deviation."""
-    return features.standardize(connection_vectors(spark, folder)).select("label", "features")
+    """Every valid vector standardized by the per-dimension mean and population deviation.
+
+    The records are parsed once into a persisted frame that feeds both the statistics and
+    the standardized table written to the job's folder, which is what is returned.
+    """
+    work = new_work_dir(spark, "standardize")
+    parsed = connection_vectors(spark, folder).persist()
+    try:
+        scaled = features.standardize(parsed).select("label", "features")
+        return spark.read.parquet(_write_parquet(scaled, f"{work}/standardized"))
+    finally:
+        parsed.unpersist()
 
 
 def keyed_sample(spark: SparkSession, folder: str, fraction: float = 0.05,
