@@ -7,6 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.streaming.counts import label_counts, latest_snapshot, run_complete, token_counts
 
 
+# Oracle for the final running token count: every value split at single spaces, leading and
+# inner empty tokens kept, trailing ones dropped, case and punctuation kept.
+STREAM_WORD_COUNT_SQL = """
+WITH w AS (SELECT unnest(string_split(rtrim(value, ' '), ' ')) AS value
+           FROM line_stream WHERE value = '' OR rtrim(value, ' ') <> '')
+SELECT value, count(*) AS "count" FROM w GROUP BY value
+"""
+
+# Oracle for the final running label count over every record line.
+STREAM_LABEL_HISTOGRAM_SQL = """
+WITH t AS (SELECT value, rtrim(value, ',') AS r FROM connection_log),
+     l AS (SELECT CASE WHEN value = '' THEN '' ELSE split_part(r, ',', -1) END AS label
+           FROM t WHERE value = '' OR r <> '')
+SELECT label, count(*) AS "count" FROM l GROUP BY label
+"""
+
+
 def line_file_stream(spark: SparkSession, source: str, schema: str,
                      files_per_batch: int = 1) -> DataFrame:
     """A stream over the Parquet files arriving in ``source``, ``files_per_batch`` at a time."""

@@ -12,11 +12,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "quarry", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings these jobs assume.
 
     AQE stays on so shuffle partition counts adapt to the data; the time zone is pinned
-    to UTC so timestamp text round-trips; the UI stays off for batch runs.
+    to UTC so timestamp text round-trips; the UI stays off for batch runs. In local mode
+    the driver is also the executor, so ``driver_memory`` sizes the only heap there is; it
+    takes effect only when this call starts the JVM.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +32,8 @@ def build_session(app_name: str = "quarry", master: str | None = None,
                .config("spark.sql.session.timeZone", "UTC"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
