@@ -1,13 +1,17 @@
-"""Column expressions shared by the operators. All of them are built-in Spark expressions."""
+"""Column expressions shared by the operators.
+
+All are built-in Spark expressions except ``nearest_center``/``nearest_centers``, an
+Arrow-batched NumPy kernel (Spark has no built-in nearest-point search over a centre list).
+"""
 
 from quarry.functions.text import (blank_punctuation, jvm_split, last_field, utf16_length,
                                    word_tokens)
 from quarry.functions.numeric import (DECIMAL_NUMBER, euclidean_distance, is_decimal_text,
-                                      nearest_center)
+                                      nearest_center, nearest_centers)
 from quarry.functions.formatting import csv_vector_line, fixed_width_line, pair_line
 
 __all__ = [
     "blank_punctuation", "jvm_split", "last_field", "utf16_length", "word_tokens",
-    "DECIMAL_NUMBER", "euclidean_distance", "is_decimal_text", "nearest_center",
+    "DECIMAL_NUMBER", "euclidean_distance", "is_decimal_text", "nearest_center", "nearest_centers",
     "csv_vector_line", "fixed_width_line", "pair_line",
 ]

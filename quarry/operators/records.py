@@ -16,8 +16,6 @@ from quarry.functions.text import last_field
 from quarry.operators.relational import ordered_positions
 
 N_FIELDS = 42
-N_FEATURES = 38
-TEXT_FIELDS = (1, 2, 3)
 
 # Whole-line shape of a valid record: a number, three free text fields, 37 numbers, a
 # non-empty label, then any trailing commas (trailing empty fields are dropped by the split).
