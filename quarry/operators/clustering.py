@@ -183,9 +183,11 @@ def entropy_sweep(vectors: DataFrame, ks: Iterable[int], seed: int = 1,
     """Fit k-means for each k and score each fit by size-weighted label entropy.
 
     Assignments for every k are computed in one pass and counted per (k, cluster, label),
-    so the data is scanned once for all scores. Returns ``(k int, score double)``.
+    so the data is scanned once for all scores; entropies come from that count table.
+    Returns ``(k int, score double)``, one row per k.
     """
     ks = list(ks)
+    spark = vectors.sparkSession
     cached = vectors.select(features, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = _fit_all(cached, ks, seed, features, parallelism)
@@ -196,18 +198,18 @@ def entropy_sweep(vectors: DataFrame, ks: Iterable[int], seed: int = 1,
                  .select(F.explode(per_k).alias("a"), label)
                  .groupBy(F.col("a.k").alias("k"), F.col("a.cluster").alias("cluster"), label)
                  .agg(F.count(F.lit(1)).alias("count")))
-        pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
-        pairs.count()
+        w = Window.partitionBy("k", "cluster")
+        p = F.col("count") / F.sum("count").over(w)
+        ent = (pairs.withColumn("_size", F.sum("count").over(w)).withColumn("_p", p)
+               .groupBy("k", "cluster").agg(F.first("_size").alias("size"),
+                                             (-F.sum(F.col("_p") * F.log("_p"))).alias("h")))
+        rows = ent.groupBy("k").agg(
+            (F.sum(F.col("size") * F.greatest("h", F.lit(0.0))) / F.sum("size")).alias("score")
+        ).collect()
     finally:
         cached.unpersist()
-    w = Window.partitionBy("k", "cluster")
-    p = F.col("count") / F.sum("count").over(w)
-    ent = (pairs.withColumn("_size", F.sum("count").over(w)).withColumn("_p", p)
-           .groupBy("k", "cluster").agg(F.first("_size").alias("size"),
-                                         (-F.sum(F.col("_p") * F.log("_p"))).alias("h")))
-    return (ent.groupBy("k").agg(
-        (F.sum(F.col("size") * F.greatest("h", F.lit(0.0))) / F.sum("size")).alias("score"))
-        .select(F.col("k").cast("int").alias("k"), "score"))
+    return spark.createDataFrame(sorted((int(r["k"]), float(r["score"])) for r in rows),
+                                 "k int, score double")
 
 
 def center_sums(vectors: DataFrame, centers: Centers, features: str = "features"
