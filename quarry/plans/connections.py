@@ -7,8 +7,6 @@ k-means fits, sweeps over k and exports.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +17,6 @@ from quarry.session import new_work_dir, read_table
 from quarry.sinks.text import write_lines, write_ordered_lines
 from quarry.sources.text import spread
 
-log = logging.getLogger(__name__)
-
 SEED = 42
 RAW_KS = (5, 10, 15, 20, 25, 30, 35, 40)
 STANDARDIZED_KS = (60, 70, 80, 90, 100)
@@ -55,6 +51,12 @@ def label_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return records.label_histogram(read_table(spark, folder, "connection_log"))
 
 
+def print_label_histogram(spark: SparkSession, folder: str) -> None:
+    """Print ``label count`` lines, most frequent first (streamed a partition at a time)."""
+    for row in label_histogram(spark, folder).orderBy("position").toLocalIterator():
+        print(row["label"], row["count"])
+
+
 def feature_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-dimension count, sum, sum of squares, mean and population deviation."""
     return features.feature_stats(connection_vectors(spark, folder))
@@ -230,7 +232,7 @@ def fitted_distances(spark: SparkSession, folder: str, k: int = 100,
 def fitted_cluster_label_report(spark: SparkSession, folder: str, k: int = 2,
                                 seed: int = SEED) -> DataFrame:
     """Fit k-means and count records per (cluster, label); the fixed-width lines ordered by
-    cluster, then label, are logged.
+    cluster, then label, are printed.
 
     The count table (at most k x labels rows) is written once to the job's folder and both
     the printed report and the result read it.
@@ -247,27 +249,25 @@ def fitted_cluster_label_report(spark: SparkSession, folder: str, k: int = 2,
     report = result.orderBy("cluster", "label").select(
         fixed_width_line("cluster", "label", "count").alias("line"))
     for row in report.toLocalIterator():
-        log.info(row["line"])
+        print(row["line"])
     return result
 
 
 def raw_k_sweep(spark: SparkSession, folder: str, ks=RAW_KS, seed: int = SEED,
                 parallelism: int = 2) -> DataFrame:
-    """Log the label histogram, then fit k-means on raw vectors for each k and report the
+    """Print the label histogram, then fit k-means on raw vectors for each k and report the
     mean distance to the nearest centre: ``(k, score)``. Fits share one persisted copy of the
     vectors and up to ``parallelism`` of them run at once."""
-    for row in label_histogram(spark, folder).orderBy("position").toLocalIterator():
-        log.info("%s %s", row["label"], row["count"])
+    print_label_histogram(spark, folder)
     return clustering.k_sweep(connection_vectors(spark, folder), ks, seed,
                               parallelism=parallelism)
 
 
 def standardized_k_sweep(spark: SparkSession, folder: str, ks=STANDARDIZED_KS,
                          seed: int = SEED, parallelism: int = 5) -> DataFrame:
-    """Log the label histogram, standardize, then fit every k concurrently and report the
+    """Print the label histogram, standardize, then fit every k concurrently and report the
     mean distance of the standardized vectors: ``(k, score)``."""
-    for row in label_histogram(spark, folder).orderBy("position").toLocalIterator():
-        log.info("%s %s", row["label"], row["count"])
+    print_label_histogram(spark, folder)
     parsed = connection_vectors(spark, folder).select("features").persist()
     try:
         return clustering.k_sweep(features.standardize(parsed), ks, seed,
