@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A decimal number as text: optional sign, digits with an optional fraction (or a bare
@@ -55,9 +55,9 @@ def nearest_centers(features, center_sets: Sequence[Sequence[tuple[int, Sequence
                     ) -> Column:
     """Struct with ``cluster_<i>`` (long) and ``d2_<i>`` (squared distance) for each centre set.
 
-    Each set is a small, size-checked list of ``(id, vector)`` pairs captured in the function
-    closure, so every task scores its rows locally with NumPy over Arrow batches: no join,
-    no shuffle, and all sets are scored in one pass over the vectors. Vectors of another
+    Each set is a small, size-checked list of ``(id, vector)`` pairs, shipped once per
+    executor as a broadcast variable, so every task scores its rows locally with NumPy over
+    Arrow batches: no join, no shuffle, and all sets are scored in one pass over the vectors. Vectors of another
     width than the centres fail the task.
     """
     prepared = []
@@ -69,12 +69,13 @@ def nearest_centers(features, center_sets: Sequence[Sequence[tuple[int, Sequence
         prepared.append((np.array([i for i, _ in ordered], dtype=np.int64),
                          np.array([v for _, v in ordered], dtype=np.float64)))
     fields = ", ".join(f"cluster_{i} long, d2_{i} double" for i in range(len(prepared)))
-
     nearest = nearest_kernel()
+    shared = SparkSession.active().sparkContext.broadcast(prepared)
 
     @F.pandas_udf(f"struct<{fields}>")
     def score(vectors: pd.Series) -> pd.DataFrame:
         out = {}
+        prepared = shared.value
         width = prepared[0][1].shape[1]
         x = (np.vstack(vectors.to_numpy()).astype(np.float64, copy=False)
              if len(vectors) else np.zeros((0, width)))

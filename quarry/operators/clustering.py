@@ -2,7 +2,7 @@
 k-means fits and sweeps, refinement of supplied centres, and keyed sampling.
 
 Centres are small (k rows of d doubles). They are collected only after a size check and
-then travel with the task as a NumPy array, so assignment is a per-row projection (an
+then shipped once per executor as a broadcast NumPy array, so assignment is a per-row projection (an
 Arrow-batched kernel) with no join and no shuffle. Fits use MLlib's distributed k-means;
 per-k work runs over one persisted copy of the vectors, and all k are scored in one pass.
 """
@@ -222,11 +222,13 @@ def center_sums(vectors: DataFrame, centers: Centers, features: str = "features"
     """
     ordered = sorted(centers, key=lambda t: t[0])
     ids = np.array([i for i, _ in ordered], dtype=np.int64)
-    c = np.array([v for _, v in ordered], dtype=np.float64)
-    k, dim = c.shape
+    k, dim = len(ordered), len(ordered[0][1])
+    shared = vectors.sparkSession.sparkContext.broadcast(
+        np.array([v for _, v in ordered], dtype=np.float64))
     nearest = nearest_kernel()
 
     def partial(batches):
+        c = shared.value
         n = np.zeros(k, dtype=np.int64)
         sums = np.zeros((k, dim))
         for pdf in batches:
