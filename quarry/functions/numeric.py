@@ -57,8 +57,8 @@ def nearest_centers(features, center_sets: Sequence[Sequence[tuple[int, Sequence
 
     Each set is a small, size-checked list of ``(id, vector)`` pairs, shipped once per
     executor as a broadcast variable, so every task scores its rows locally with NumPy over
-    Arrow batches: no join, no shuffle, and all sets are scored in one pass over the vectors. Vectors of another
-    width than the centres fail the task.
+    Arrow batches: no join, no shuffle, and all sets are scored in one pass over the
+    vectors. Vectors of another width than the centres fail the task.
     """
     prepared = []
     for centers in center_sets:

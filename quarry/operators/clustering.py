@@ -2,9 +2,10 @@
 k-means fits and sweeps, refinement of supplied centres, and keyed sampling.
 
 Centres are small (k rows of d doubles). They are collected only after a size check and
-then shipped once per executor as a broadcast NumPy array, so assignment is a per-row projection (an
-Arrow-batched kernel) with no join and no shuffle. Fits use MLlib's distributed k-means;
-per-k work runs over one persisted copy of the vectors, and all k are scored in one pass.
+then shipped once per executor as a broadcast NumPy array, so assignment is a per-row
+projection (an Arrow-batched kernel) with no join and no shuffle. Fits use MLlib's
+distributed k-means; per-k work runs over one persisted copy of the vectors, and all k are
+scored in one pass.
 """
 
 from __future__ import annotations
