@@ -51,14 +51,19 @@ def nearest_kernel():
     return nearest
 
 
-def nearest_centers(features, center_sets: Sequence[Sequence[tuple[int, Sequence[float]]]]
-                    ) -> Column:
+def nearest_centers(features, center_sets: Sequence[Sequence[tuple[int, Sequence[float]]]],
+                    once: bool = False) -> Column:
     """Struct with ``cluster_<i>`` (long) and ``d2_<i>`` (squared distance) for each centre set.
 
     Each set is a small, size-checked list of ``(id, vector)`` pairs, shipped once per
     executor as a broadcast variable, so every task scores its rows locally with NumPy over
     Arrow batches: no join, no shuffle, and all sets are scored in one pass over the
     vectors. Vectors of another width than the centres fail the task.
+
+    With ``once`` the scoring is kept where it is written: a later filter on its output is
+    then evaluated on the scored rows, where Spark would otherwise move the filter below
+    the scoring and run the kernel a second time for it. The price is that no filter moves
+    below the scoring at all, so filter rows before scoring them.
     """
     prepared = []
     for centers in center_sets:
@@ -87,7 +92,7 @@ def nearest_centers(features, center_sets: Sequence[Sequence[tuple[int, Sequence
             out[f"d2_{i}"] = d2
         return pd.DataFrame(out)
 
-    return score(_col(features))
+    return (score.asNondeterministic() if once else score)(_col(features))
 
 
 def nearest_center(features, centers: Sequence[tuple[int, Sequence[float]]]) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 import numpy as np
 import pandas as pd
 
-from quarry.functions.numeric import nearest_center, nearest_centers, nearest_kernel
+from quarry.functions.numeric import nearest_centers, nearest_kernel
 
 # Upper bound on centre values (k x d) shipped to every task. Centres come from a fit with
 # a chosen k or from a supplied table; beyond this bound the caller must reduce k.
@@ -55,14 +55,15 @@ def collect_centers(centers: DataFrame, id_col: str = "center_id",
 
 
 def assign(vectors: DataFrame, centers: Centers, features: str = "features",
-           cluster: str = "cluster") -> DataFrame:
+           cluster: str = "cluster", once: bool = False) -> DataFrame:
     """Add ``cluster`` (nearest centre id, ties to the lowest) and ``distance`` (Euclidean).
 
-    Every vector must have the centres' width.
+    Every vector must have the centres' width. Pass ``once`` when the result will be
+    filtered on ``cluster`` or ``distance`` (see ``nearest_centers``).
     """
-    return (vectors.withColumn("_best", nearest_center(F.col(features), centers))
-            .withColumn(cluster, F.col("_best.cluster"))
-            .withColumn("distance", F.sqrt(F.col("_best.d2")))
+    return (vectors.withColumn("_best", nearest_centers(F.col(features), [centers], once))
+            .withColumn(cluster, F.col("_best.cluster_0"))
+            .withColumn("distance", F.sqrt(F.col("_best.d2_0")))
             .drop("_best"))
 
 
@@ -294,6 +295,23 @@ def refine_centers(vectors: DataFrame, centers: Centers, features: str = "featur
     return current
 
 
+def farthest(scored: DataFrame, n: int, distance: str = "distance") -> DataFrame:
+    """Rows at least as far as the ``n``-th largest ``distance``; rows tied at that bound are
+    all kept, so the result may exceed ``n`` rows. Null distances never qualify.
+
+    The bound is a top-n: each task keeps its ``n`` largest distances and one task merges
+    those, so its cost grows with ``n`` and the task count, not with the data. It enters the
+    plan as a scalar subquery, and the rows are then kept by a per-row comparison.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    d = F.col(distance)
+    # nulls sort last and min skips them, so they never set the bound
+    bound = (scored.select(d.alias("_d")).orderBy(F.col("_d").desc_nulls_last())
+             .limit(n).agg(F.min("_d")))
+    return scored.where(d >= bound.scalar())
+
+
 def keyed_sample(df: DataFrame, fraction: float, seed: int, key_cols: Sequence[str]) -> DataFrame:
     """Keep each row independently with probability ``fraction``, decided by a hash of
     ``seed`` and the row's key columns.

@@ -143,6 +143,19 @@ def label_distance_summary(spark: SparkSession, folder: str) -> DataFrame:
                                          F.max("distance").alias("max_distance"))
 
 
+def farthest_connections(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
+    """Valid records at least as far from their nearest supplied centre as the ``n``-th
+    farthest one (ties at that distance kept): ``(label, cluster, distance, features)``.
+
+    These are the candidates for a review of unusual connections: records no supplied
+    centre explains well. The distance bound is a top-n over all records, so nothing but
+    ``n`` distances per task is gathered; scoring is a per-row projection with no shuffle.
+    """
+    scored = clustering.assign(connection_vectors(spark, folder), supplied(spark, folder),
+                               once=True)
+    return clustering.farthest(scored.select("label", "cluster", "distance", "features"), n)
+
+
 def _report(counts: DataFrame, path: str, num_partitions: int = 1) -> DataFrame:
     """Write fixed-width ``cluster label count`` lines ordered by cluster, then label, and
     return them with their 1-based position."""

@@ -102,6 +102,20 @@ SELECT label, count(*) AS n, avg(distance) AS mean_distance, max(distance) AS ma
 FROM ({ASSIGNED_SQL}) GROUP BY label
 """
 
+FARTHEST_CONNECTIONS_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS rid, * FROM ({PARSED_SQL})),
+     d AS (SELECT p.rid, p.label, p.features, c.center_id,
+                  list_distance(p.features, c.center) AS dist
+           FROM p, supplied_centers c),
+     b AS (SELECT rid, any_value(label) AS label, any_value(features) AS features,
+                  arg_min(center_id, struct_pack(dist := dist, id := center_id)) AS cluster,
+                  min(dist) AS distance
+           FROM d GROUP BY rid),
+     t AS (SELECT min(distance) AS bound
+           FROM (SELECT distance FROM b ORDER BY distance DESC LIMIT 100))
+SELECT label, cluster, distance, features FROM b WHERE distance >= (SELECT bound FROM t)
+"""
+
 CONNECTION_ORACLES = {
     "connection_parse": PARSED_SQL,
     "label_histogram": LABEL_HISTOGRAM_SQL,
@@ -115,4 +129,5 @@ CONNECTION_ORACLES = {
     "nearest_center_export": NEAREST_CENTER_EXPORT_SQL,
     "supplied_center_sizes": SUPPLIED_CENTER_SIZES_SQL,
     "label_distance_summary": LABEL_DISTANCE_SUMMARY_SQL,
+    "farthest_connections": FARTHEST_CONNECTIONS_SQL,
 }

@@ -103,3 +103,19 @@ def test_collect_centers_checks_ids_and_widths(spark):
     uneven = spark.createDataFrame([(1, [1.0]), (2, [2.0, 3.0])], "center_id long, center array<double>")
     with pytest.raises(ValueError):
         clustering.collect_centers(uneven)
+
+
+def test_farthest_keeps_ties_at_the_bound_and_skips_nulls(spark):
+    rows = [("a", 1.0), ("b", 5.0), ("c", 3.0), ("d", 5.0), ("e", None), ("f", 3.0),
+            ("g", 3.0), ("h", 0.0)]
+    df = spark.createDataFrame(rows, "name string, distance double")
+    for n in range(1, 10):
+        got = sorted(r["name"] for r in clustering.farthest(df, n).collect())
+        ds = sorted((d for _, d in rows if d is not None), reverse=True)
+        bound = ds[min(n, len(ds)) - 1]
+        want = sorted(name for name, d in rows if d is not None and d >= bound)
+        assert got == want, n
+    empty = spark.createDataFrame([], "name string, distance double")
+    assert clustering.farthest(empty, 3).count() == 0
+    with pytest.raises(ValueError):
+        clustering.farthest(df, 0)
