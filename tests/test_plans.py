@@ -52,3 +52,11 @@ def test_assignment_uses_one_arrow_kernel_and_no_join(spark, sf001):
 def test_label_counts_pre_aggregate(spark, sf001):
     plan = _plan(connections.cluster_label_counts(spark, sf001))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_farthest_scores_once_per_pass_with_a_top_n_bound(spark, sf001):
+    plan = _plan(connections.farthest_connections(spark, sf001))
+    # one pass for the distance bound, one for the rows; each runs the kernel once
+    assert plan.count("ArrowEvalPython") == 2
+    assert "TakeOrderedAndProject(limit=100" in plan
+    assert "Join" not in plan
