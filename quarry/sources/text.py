@@ -11,13 +11,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a frame over at least ``min_partitions`` tasks when it has fewer.
+    """Round-robin a frame over ``min_partitions`` tasks (default: every core) when its
+    splits would keep at most half of them busy.
 
-    A large input already has many splits and is returned as it is; a small file that reads
-    as one or two splits gets spread so CPU-heavy parsing uses every core.
+    A small file that reads as one or two splits gets spread so CPU-heavy parsing uses every
+    core. An input with more splits is returned as it is: a shuffle of the whole input to
+    gain less than a doubling of parallelism costs more than it saves, and a large input
+    already has far more splits than cores.
     """
     sc = df.sparkSession.sparkContext
     want = min_partitions or sc.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    if 2 * df.rdd.getNumPartitions() <= want:
         return df.repartition(want)
     return df

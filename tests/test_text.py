@@ -1,4 +1,5 @@
-"""Tokenizing, splitting and length expressions on hand-made edge cases."""
+"""Tokenizing, splitting and length expressions, and spreading small inputs, on hand-made
+cases."""
 
 from __future__ import annotations
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import jvm_split, last_field, utf16_length, word_tokens
 from quarry.operators.words import merge_tallies, word_count
+from quarry.sources.text import spread
 
 
 def _one(spark, expr, values, dtype="string"):
@@ -74,3 +76,12 @@ def test_euclidean_distance_column(spark):
     df = spark.createDataFrame([([0.0, 0.0, 7.0], [50.0, 1.0, 7.0])], "a array<double>, b array<double>")
     got = df.select(euclidean_distance("a", "b")).first()[0]
     assert got == math.sqrt(2501)
+
+
+def test_spread_only_widens_inputs_that_fill_at_most_half_the_tasks(spark):
+    one = spark.range(0, 100, 1, 1)
+    assert spread(one, 8).rdd.getNumPartitions() == 8
+    assert spread(spark.range(0, 100, 1, 4), 8).rdd.getNumPartitions() == 8
+    five = spark.range(0, 100, 1, 5)
+    assert spread(five, 8) is five
+    assert sorted(r[0] for r in spread(one, 8).collect()) == list(range(100))
