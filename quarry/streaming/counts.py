@@ -12,6 +12,8 @@ idempotent. The memory sink is for tests only: it lives on the driver.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -74,9 +76,15 @@ def run_complete(agg: DataFrame, snapshots: str, checkpoint: str,
 
 
 def latest_snapshot(spark: SparkSession, snapshots: str) -> DataFrame:
-    """The most recent complete result written by ``run_complete``."""
+    """The most recent complete result written by ``run_complete``.
+
+    The batch ids are partition values, listed when the folder is opened, so the latest
+    one is taken from that listing instead of scanning every snapshot written so far; the
+    read then prunes to that one folder.
+    """
     all_snaps = spark.read.parquet(snapshots)
-    last = all_snaps.agg(F.max("epoch")).first()[0]
-    if last is None:
+    epochs = [int(m.group(1)) for f in all_snaps.inputFiles()
+              if (m := re.search(r"/epoch=(\d+)/", f))]
+    if not epochs:
         raise ValueError(f"no snapshot under {snapshots}")
-    return all_snaps.where(F.col("epoch") == F.lit(last)).drop("epoch")
+    return all_snaps.where(F.col("epoch") == F.lit(max(epochs))).drop("epoch")
