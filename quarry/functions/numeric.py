@@ -32,12 +32,18 @@ def euclidean_distance(a, b) -> Column:
 def nearest_kernel():
     """A NumPy function ``nearest(x, ids, c) -> (ids of nearest rows of c, squared distances)``.
 
-    Centres are scanned in id order and only a strictly smaller distance wins, so exact ties
-    (equal centres) go to the lowest id. Differences are squared directly rather than
-    expanded through norms, which would lose precision on values near 1e9. The function is
-    built inside this factory so task closures carry it by value.
+    Distances are screened with one matrix product, ``|x|^2 - 2 x.c + |c|^2``, which is fast
+    but loses precision when values are large (near 1e9) and the points are close. Every
+    centre whose screened distance lies within a rounding bound of the row's smallest one is
+    a candidate; rows with a single candidate take it, and rows with several are rescored
+    directly. Reported distances always come from the squared differences of the row and
+    its chosen centre. Among exactly equal distances the lowest id wins (centres are
+    scanned in id order and only a strictly smaller distance replaces the best). The
+    function is built inside this factory so task closures carry it by value.
     """
-    def nearest(x, ids, c):
+    unit = np.finfo(np.float64).eps
+
+    def exact_scan(x, c):
         best = np.full(len(x), np.inf)
         arg = np.zeros(len(x), dtype=np.int64)
         for j in range(len(c)):
@@ -46,7 +52,30 @@ def nearest_kernel():
             better = d2 < best
             best[better] = d2[better]
             arg[better] = j
-        return ids[arg], best
+        return arg
+
+    def choose(x, c, cc):
+        xx = np.einsum("ij,ij->i", x, x)
+        screened = xx[:, None] - 2.0 * (x @ c.T) + cc[None, :]
+        # a generous bound on the rounding error of both the screened and the direct forms
+        slack = 16.0 * (x.shape[1] + 4) * unit * (xx + cc.max())
+        low = screened.min(axis=1)
+        candidates = screened <= (low + 2.0 * slack)[:, None]
+        arg = np.argmax(candidates, axis=1)
+        close = np.flatnonzero(candidates.sum(axis=1) > 1)
+        if len(close):
+            arg[close] = exact_scan(x[close], c)
+        return arg
+
+    def nearest(x, ids, c):
+        cc = np.einsum("ij,ij->i", c, c)
+        # rows go through in chunks so the rows x centres matrix stays near 32 MB
+        step = max(1, (1 << 22) // len(c))
+        arg = np.zeros(len(x), dtype=np.int64)
+        for lo in range(0, len(x), step):
+            arg[lo:lo + step] = choose(x[lo:lo + step], c, cc)
+        d = x - c[arg]
+        return ids[arg], np.einsum("ij,ij->i", d, d)
 
     return nearest
 

@@ -119,3 +119,36 @@ def test_farthest_keeps_ties_at_the_bound_and_skips_nulls(spark):
     assert clustering.farthest(empty, 3).count() == 0
     with pytest.raises(ValueError):
         clustering.farthest(df, 0)
+
+
+def _direct_scan(x, ids, c):
+    best = np.full(len(x), np.inf)
+    arg = np.zeros(len(x), dtype=np.int64)
+    for j in range(len(c)):
+        d2 = ((x - c[j]) ** 2).sum(axis=1)
+        arg[d2 < best] = j
+        best = np.minimum(best, d2)
+    return ids[arg]
+
+
+def test_screened_kernel_picks_the_direct_nearest_centre():
+    from quarry.functions.numeric import nearest_kernel
+    nearest = nearest_kernel()
+    rng = np.random.default_rng(7)
+    for trial in range(120):
+        n, d, k = rng.integers(0, 300), rng.integers(1, 40), rng.integers(1, 50)
+        scale = 10.0 ** rng.integers(-3, 10)
+        c = rng.random((k, d)) * scale
+        if k > 2 and trial % 3 == 0:
+            c[-1] = c[0]  # an equal centre with a higher id never wins
+        near = c[rng.integers(0, k, n)] + rng.normal(0, 1e-6 * scale, (n, d)) * (trial % 2)
+        x = np.vstack([near, rng.random((n, d)) * scale])
+        if trial % 5 == 0:
+            x[:, 0] = 1e9 + rng.integers(0, 3, len(x))  # large values where precision is lost
+            c[:, 0] = 1e9
+        ids = np.arange(k, dtype=np.int64) * 3 + 5
+        got, d2 = nearest(x, ids, c)
+        want = _direct_scan(x, ids, c)
+        assert np.array_equal(got, want), trial
+        pos = (got - 5) // 3
+        assert np.allclose(d2, ((x - c[pos]) ** 2).sum(axis=1), rtol=1e-12, atol=0)
