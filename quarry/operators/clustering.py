@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 import numpy as np
-import pandas as pd
 
 from quarry.functions.numeric import nearest_centers, nearest_kernel
 
@@ -218,10 +217,14 @@ def center_sums(vectors: DataFrame, centers: Centers, features: str = "features"
                 ) -> dict[int, tuple[int, list[float]]]:
     """For each centre with at least one nearest vector: (count, per-dimension sums).
 
-    Each task reduces its Arrow batches to per-centre counts and sums in NumPy and emits
-    them as (centre, position, value) rows, so the shuffle carries k x (d + 1) rows per task
-    and the driver receives k x (d + 1) rows in total.
+    Each task reads its vectors as Arrow batches (the list values viewed as one n x d
+    NumPy block, without a per-row conversion), reduces them to per-centre counts and sums,
+    and emits them as (centre, position, value) rows, so the shuffle carries k x (d + 1)
+    rows per task and the driver receives k x (d + 1) rows in total.
     """
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
     ordered = sorted(centers, key=lambda t: t[0])
     ids = np.array([i for i, _ in ordered], dtype=np.int64)
     k, dim = len(ordered), len(ordered[0][1])
@@ -233,26 +236,30 @@ def center_sums(vectors: DataFrame, centers: Centers, features: str = "features"
         c = shared.value
         n = np.zeros(k, dtype=np.int64)
         sums = np.zeros((k, dim))
-        for pdf in batches:
-            if not len(pdf):
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            x = np.vstack(pdf[features].to_numpy()).astype(np.float64, copy=False)
-            if x.shape[1] != dim:
-                raise ValueError(f"feature vectors must have the centres' width {dim}")
+            col = batch.column(0)
+            widths = pc.list_value_length(col)
+            if col.null_count or pc.min(widths).as_py() != dim or pc.max(widths).as_py() != dim:
+                raise ValueError(f"feature vectors must be present and of the centres' width {dim}")
+            x = col.flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
             cl, _ = nearest(x, ids, c)
             pos = np.searchsorted(ids, cl)
             n += np.bincount(pos, minlength=k)
-            for j in np.unique(pos):
-                sums[j] += x[pos == j].sum(axis=0)
+            for j in range(dim):
+                sums[:, j] += np.bincount(pos, weights=x[:, j], minlength=k)
         hit = np.nonzero(n)[0]
         # long format: one row per (centre, position); position -1 carries the count
         block = np.column_stack([n[hit].astype(np.float64), sums[hit]])
-        yield pd.DataFrame({"cluster": np.repeat(ids[hit], dim + 1),
-                            "pos": np.tile(np.arange(-1, dim), len(hit)),
-                            "v": block.ravel()})
+        yield pa.RecordBatch.from_pydict({
+            "cluster": np.repeat(ids[hit], dim + 1),
+            "pos": np.tile(np.arange(-1, dim, dtype=np.int32), len(hit)),
+            "v": block.ravel()})
 
-    parts = vectors.select(features).mapInPandas(partial, "cluster long, pos int, v double")
+    parts = vectors.select(features).mapInArrow(partial, "cluster long, pos int, v double")
     rows = parts.groupBy("cluster", "pos").agg(F.sum("v").alias("v")).collect()
+    shared.unpersist()
     counts: dict[int, int] = {}
     totals: dict[int, list[float]] = {}
     for r in rows:
