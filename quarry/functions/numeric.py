@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,7 +87,7 @@ def nearest_centers(features, center_sets: Sequence[Sequence[tuple[int, Sequence
 
     Each set is a small, size-checked list of ``(id, vector)`` pairs, shipped once per
     executor as a broadcast variable, so every task scores its rows locally with NumPy over
-    Arrow batches: no join, no shuffle, and all sets are scored in one pass over the
+    Arrow batches (the list values viewed as one block, with no per-row conversion): no join, no shuffle, and all sets are scored in one pass over the
     vectors. Vectors of another width than the centres fail the task.
 
     With ``once`` the scoring is kept where it is written: a later filter on its output is
@@ -106,20 +107,25 @@ def nearest_centers(features, center_sets: Sequence[Sequence[tuple[int, Sequence
     nearest = nearest_kernel()
     shared = SparkSession.active().sparkContext.broadcast(prepared)
 
-    @F.pandas_udf(f"struct<{fields}>")
-    def score(vectors: pd.Series) -> pd.DataFrame:
-        out = {}
+    @F.arrow_udf(f"struct<{fields}>")
+    def score(vectors: pa.Array) -> pa.Array:
         prepared = shared.value
         width = prepared[0][1].shape[1]
-        x = (np.vstack(vectors.to_numpy()).astype(np.float64, copy=False)
-             if len(vectors) else np.zeros((0, width)))
-        if x.ndim != 2 or (len(vectors) and x.shape[1] != width):
-            raise ValueError(f"feature vectors must have the centres' width {width}")
+        values = vectors.flatten()
+        if len(vectors):
+            widths = pc.list_value_length(vectors)
+            if (vectors.null_count or values.null_count
+                    or pc.min(widths).as_py() != width or pc.max(widths).as_py() != width):
+                raise ValueError(f"feature vectors must have the centres' width {width}")
+        # the list values of the batch, viewed as one rows x width block
+        x = values.to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+        x = x.reshape(-1, width)
+        arrays, names = [], []
         for i, (ids, c) in enumerate(prepared):
             cl, d2 = nearest(x, ids, c)
-            out[f"cluster_{i}"] = cl
-            out[f"d2_{i}"] = d2
-        return pd.DataFrame(out)
+            arrays += [pa.array(cl, pa.int64()), pa.array(d2, pa.float64())]
+            names += [f"cluster_{i}", f"d2_{i}"]
+        return pa.StructArray.from_arrays(arrays, names=names)
 
     return (score.asNondeterministic() if once else score)(_col(features))
 

@@ -162,3 +162,14 @@ def test_center_sums_reject_missing_or_other_width_vectors(spark):
         df = spark.createDataFrame(bad, "features array<double>")
         with pytest.raises(Exception, match="centres' width"):
             clustering.center_sums(df, centers)
+
+
+def test_assign_rejects_missing_or_other_width_vectors(spark):
+    centers = [(0, [0.0, 0.0]), (1, [5.0, 5.0])]
+    ok = spark.createDataFrame([([1.0, 1.0],), ([4.0, 6.0],)], "features array<double>")
+    assert [r["cluster"] for r in clustering.assign(ok, centers).collect()] == [0, 1]
+    for bad in ([([1.0, 1.0],), ([1.0, 2.0, 3.0],)], [([1.0, 1.0],), (None,)],
+                [([1.0, None],)]):
+        df = spark.createDataFrame(bad, "features array<double>")
+        with pytest.raises(Exception, match="centres' width"):
+            clustering.assign(df, centers).collect()
