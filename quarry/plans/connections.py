@@ -62,6 +62,13 @@ def feature_stats(spark: SparkSession, folder: str) -> DataFrame:
     return features.feature_stats(connection_vectors(spark, folder))
 
 
+def label_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label: the number of valid records and their mean feature vector,
+    ``(label, n, center)``; a profile of each kind of connection and a labelled set of
+    starting centres."""
+    return features.group_means(connection_vectors(spark, folder), "label")
+
+
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid vector standardized by the per-dimension mean and population deviation.
 

@@ -116,6 +116,13 @@ WITH p AS (SELECT row_number() OVER () AS rid, * FROM ({PARSED_SQL})),
 SELECT label, cluster, distance, features FROM b WHERE distance >= (SELECT bound FROM t)
 """
 
+LABEL_CENTROIDS_SQL = f"""
+WITH p AS ({PARSED_SQL}),
+     e AS (SELECT label, unnest(generate_series(1, 38)) AS pos, features FROM p),
+     m AS (SELECT label, pos, count(*) AS n, avg(features[pos]) AS m FROM e GROUP BY label, pos)
+SELECT label, max(n) AS n, list(m ORDER BY pos) AS center FROM m GROUP BY label
+"""
+
 CONNECTION_ORACLES = {
     "connection_parse": PARSED_SQL,
     "label_histogram": LABEL_HISTOGRAM_SQL,
@@ -130,4 +137,5 @@ CONNECTION_ORACLES = {
     "supplied_center_sizes": SUPPLIED_CENTER_SIZES_SQL,
     "label_distance_summary": LABEL_DISTANCE_SUMMARY_SQL,
     "farthest_connections": FARTHEST_CONNECTIONS_SQL,
+    "label_centroids": LABEL_CENTROIDS_SQL,
 }

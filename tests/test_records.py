@@ -126,3 +126,23 @@ def test_mean_distance_of_nothing_fails(spark):
     v = spark.createDataFrame([], "features array<double>")
     with pytest.raises(Exception):
         clustering.mean_distance(clustering.assign(v, [(0, [0.0])]), 1).collect()
+
+
+def test_group_means_match_python_with_a_hot_key_and_a_null_key(spark):
+    rows = [("hot", [float(i), -float(i), 0.5]) for i in range(300)]
+    rows += [("cold", [1.0, 2.0, 3.0]), ("cold", [3.0, 2.0, 1.0]), (None, [7.0, 8.0, 9.0])]
+    df = spark.createDataFrame(rows, "label string, features array<double>")
+    got = {r["label"]: (r["n"], r["center"])
+           for r in features.group_means(df, "label", dim=3).collect()}
+    want = {}
+    for label in {r[0] for r in rows}:
+        vs = [v for k, v in rows if k == label]
+        want[label] = (len(vs), [sum(v[i] for v in vs) / len(vs) for i in range(3)])
+    assert got.keys() == want.keys()
+    for label, (n, center) in want.items():
+        assert got[label][0] == n
+        assert got[label][1] == pytest.approx(center, rel=1e-12)
+    bad = spark.createDataFrame([("a", [1.0, 2.0, 3.0]), ("a", [1.0, 2.0])],
+                                "label string, features array<double>")
+    with pytest.raises(Exception, match="width 3"):
+        features.group_means(bad, "label", dim=3).collect()
