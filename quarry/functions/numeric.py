@@ -87,8 +87,9 @@ def nearest_centers(features, center_sets: Sequence[Sequence[tuple[int, Sequence
 
     Each set is a small, size-checked list of ``(id, vector)`` pairs, shipped once per
     executor as a broadcast variable, so every task scores its rows locally with NumPy over
-    Arrow batches (the list values viewed as one block, with no per-row conversion): no join, no shuffle, and all sets are scored in one pass over the
-    vectors. Vectors of another width than the centres fail the task.
+    Arrow batches (a batch's list values viewed as one block, with no per-row conversion):
+    no join, no shuffle, and all sets are scored in one pass over the vectors. Missing
+    vectors, missing values and vectors of another width than the centres fail the task.
 
     With ``once`` the scoring is kept where it is written: a later filter on its output is
     then evaluated on the scored rows, where Spark would otherwise move the filter below
