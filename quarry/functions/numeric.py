@@ -56,12 +56,15 @@ def nearest_kernel():
         return arg
 
     def choose(x, c, cc):
-        xx = np.einsum("ij,ij->i", x, x)
-        screened = xx[:, None] - 2.0 * (x @ c.T) + cc[None, :]
-        # a generous bound on the rounding error of both the screened and the direct forms
-        slack = 16.0 * (x.shape[1] + 4) * unit * (xx + cc.max())
-        low = screened.min(axis=1)
-        candidates = screened <= (low + 2.0 * slack)[:, None]
+        # an infinite value screens as NaN: such a row has no candidate and takes the first
+        # centre, at infinite distance, as the direct scan would give it
+        with np.errstate(invalid="ignore", over="ignore"):
+            xx = np.einsum("ij,ij->i", x, x)
+            screened = xx[:, None] - 2.0 * (x @ c.T) + cc[None, :]
+            # a generous bound on the rounding error of both the screened and direct forms
+            slack = 16.0 * (x.shape[1] + 4) * unit * (xx + cc.max())
+            low = screened.min(axis=1)
+            candidates = screened <= (low + 2.0 * slack)[:, None]
         arg = np.argmax(candidates, axis=1)
         close = np.flatnonzero(candidates.sum(axis=1) > 1)
         if len(close):

@@ -173,3 +173,11 @@ def test_assign_rejects_missing_or_other_width_vectors(spark):
         df = spark.createDataFrame(bad, "features array<double>")
         with pytest.raises(Exception, match="centres' width"):
             clustering.assign(df, centers).collect()
+
+
+def test_kernel_gives_infinite_rows_the_first_centre_at_infinite_distance():
+    from quarry.functions.numeric import nearest_kernel
+    x = np.array([[np.inf, 1.0], [1.0, 1.0], [-np.inf, 0.0]])
+    got, d2 = nearest_kernel()(x, np.array([4, 7]), np.array([[0.0, 0.0], [1.0, 1.0]]))
+    assert got.tolist() == [4, 7, 4]
+    assert d2.tolist() == [np.inf, 0.0, np.inf]
