@@ -30,6 +30,22 @@ def euclidean_distance(a, b) -> Column:
     return F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v))
 
 
+def vector_block(vectors: pa.Array, width: int) -> np.ndarray:
+    """An Arrow batch of double lists as one rows x ``width`` NumPy block.
+
+    The list values are viewed in place, with no per-row conversion. Missing vectors,
+    missing values and lists of another length fail with a ``ValueError``.
+    """
+    values = vectors.flatten()
+    if len(vectors):
+        widths = pc.list_value_length(vectors)
+        if (vectors.null_count or values.null_count
+                or pc.min(widths).as_py() != width or pc.max(widths).as_py() != width):
+            raise ValueError(f"feature vectors must have the centres' width {width}")
+    block = values.to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+    return block.reshape(-1, width)
+
+
 def nearest_kernel():
     """A NumPy function ``nearest(x, ids, c) -> (ids of nearest rows of c, squared distances)``.
 
@@ -114,16 +130,7 @@ def nearest_centers(features, center_sets: Sequence[Sequence[tuple[int, Sequence
     @F.arrow_udf(f"struct<{fields}>")
     def score(vectors: pa.Array) -> pa.Array:
         prepared = shared.value
-        width = prepared[0][1].shape[1]
-        values = vectors.flatten()
-        if len(vectors):
-            widths = pc.list_value_length(vectors)
-            if (vectors.null_count or values.null_count
-                    or pc.min(widths).as_py() != width or pc.max(widths).as_py() != width):
-                raise ValueError(f"feature vectors must have the centres' width {width}")
-        # the list values of the batch, viewed as one rows x width block
-        x = values.to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-        x = x.reshape(-1, width)
+        x = vector_block(vectors, prepared[0][1].shape[1])
         arrays, names = [], []
         for i, (ids, c) in enumerate(prepared):
             cl, d2 = nearest(x, ids, c)

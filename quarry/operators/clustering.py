@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 import numpy as np
 
-from quarry.functions.numeric import nearest_centers, nearest_kernel
+from quarry.functions.numeric import nearest_centers, nearest_kernel, vector_block
 
 # Upper bound on centre values (k x d) shipped to every task. Centres come from a fit with
 # a chosen k or from a supplied table; beyond this bound the caller must reduce k.
@@ -217,13 +217,12 @@ def center_sums(vectors: DataFrame, centers: Centers, features: str = "features"
                 ) -> dict[int, tuple[int, list[float]]]:
     """For each centre with at least one nearest vector: (count, per-dimension sums).
 
-    Each task reads its vectors as Arrow batches (the list values viewed as one n x d
-    NumPy block, without a per-row conversion), reduces them to per-centre counts and sums,
-    and emits them as (centre, position, value) rows, so the shuffle carries k x (d + 1)
-    rows per task and the driver receives k x (d + 1) rows in total.
+    Each task reads its vectors as Arrow batches (see ``vector_block``), reduces them to
+    per-centre counts and sums, and emits them as (centre, position, value) rows, so the
+    shuffle carries k x (d + 1) rows per task and the driver receives k x (d + 1) rows in
+    total.
     """
     import pyarrow as pa
-    import pyarrow.compute as pc
 
     ordered = sorted(centers, key=lambda t: t[0])
     ids = np.array([i for i, _ in ordered], dtype=np.int64)
@@ -239,11 +238,7 @@ def center_sums(vectors: DataFrame, centers: Centers, features: str = "features"
         for batch in batches:
             if not batch.num_rows:
                 continue
-            col = batch.column(0)
-            widths = pc.list_value_length(col)
-            if col.null_count or pc.min(widths).as_py() != dim or pc.max(widths).as_py() != dim:
-                raise ValueError(f"feature vectors must be present and of the centres' width {dim}")
-            x = col.flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+            x = vector_block(batch.column(0), dim)
             cl, _ = nearest(x, ids, c)
             pos = np.searchsorted(ids, cl)
             n += np.bincount(pos, minlength=k)
@@ -258,8 +253,10 @@ def center_sums(vectors: DataFrame, centers: Centers, features: str = "features"
             "v": block.ravel()})
 
     parts = vectors.select(features).mapInArrow(partial, "cluster long, pos int, v double")
-    rows = parts.groupBy("cluster", "pos").agg(F.sum("v").alias("v")).collect()
-    shared.unpersist()
+    try:
+        rows = parts.groupBy("cluster", "pos").agg(F.sum("v").alias("v")).collect()
+    finally:
+        shared.unpersist()
     counts: dict[int, int] = {}
     totals: dict[int, list[float]] = {}
     for r in rows:

@@ -156,9 +156,11 @@ def test_screened_kernel_picks_the_direct_nearest_centre():
 
 def test_center_sums_reject_missing_or_other_width_vectors(spark):
     centers = [(0, [0.0, 0.0]), (1, [5.0, 5.0])]
-    ok = spark.createDataFrame([([1.0, 1.0],), ([4.0, 6.0],), ([0.0, 0.0],)], "features array<double>")
+    ok = spark.createDataFrame([([1.0, 1.0],), ([4.0, 6.0],), ([0.0, 0.0],)],
+                               "features array<double>")
     assert clustering.center_sums(ok, centers) == {0: (2, [1.0, 1.0]), 1: (1, [4.0, 6.0])}
-    for bad in ([([1.0, 1.0],), ([1.0, 2.0, 3.0],)], [([1.0, 1.0],), (None,)]):
+    for bad in ([([1.0, 1.0],), ([1.0, 2.0, 3.0],)], [([1.0, 1.0],), (None,)],
+                [([1.0, None],)]):
         df = spark.createDataFrame(bad, "features array<double>")
         with pytest.raises(Exception, match="centres' width"):
             clustering.center_sums(df, centers)
