@@ -249,6 +249,29 @@ def fitted_distances(spark: SparkSession, folder: str, k: int = 100,
         vectors.unpersist()
 
 
+def fitted_farthest_connections(spark: SparkSession, folder: str, k: int = 100, n: int = 100,
+                                seed: int = SEED) -> DataFrame:
+    """Fit k-means on the raw vectors and return the valid records at least as far from
+    their nearest fitted centre as the ``n``-th farthest one (ties kept):
+    ``(label, cluster, distance, features)``.
+
+    This is the anomaly review against a fitted model rather than supplied centres. The
+    parsed records are persisted for the fit and both scoring passes (the top-n distance
+    bound and the rows beyond it); the few resulting rows are written to the job's folder
+    before the records are released.
+    """
+    work = new_work_dir(spark, "fitted-farthest")
+    vectors = connection_vectors(spark, folder).persist()
+    try:
+        centers = clustering.fit_kmeans(vectors.select("features"), k, seed)
+        scored = clustering.assign(vectors, centers, once=True).select(
+            "label", F.col("cluster").cast("int").alias("cluster"), "distance", "features")
+        far = clustering.farthest(scored, n)
+        return spark.read.parquet(_write_parquet(far, f"{work}/farthest"))
+    finally:
+        vectors.unpersist()
+
+
 def fitted_cluster_label_report(spark: SparkSession, folder: str, k: int = 2,
                                 seed: int = SEED) -> DataFrame:
     """Fit k-means and count records per (cluster, label); the fixed-width lines ordered by
