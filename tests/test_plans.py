@@ -60,3 +60,10 @@ def test_farthest_scores_once_per_pass_with_a_top_n_bound(spark, sf001):
     assert plan.count("ArrowEvalPython") == 2
     assert "TakeOrderedAndProject(limit=100" in plan
     assert "Join" not in plan
+
+
+def test_label_centroids_pre_aggregate_without_python(spark, sf001):
+    plan = _plan(connections.label_centroids(spark, sf001))
+    assert "Python" not in plan and "ArrowEval" not in plan
+    assert "partial_avg" in plan
+    assert "ReadSchema: struct<value:string>" in plan
