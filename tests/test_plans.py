@@ -67,3 +67,10 @@ def test_label_centroids_pre_aggregate_without_python(spark, sf001):
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "partial_avg" in plan
     assert "ReadSchema: struct<value:string>" in plan
+
+
+def test_positions_read_checkpointed_sorted_partitions(spark, sf001):
+    plan = _plan(text.tally_sort(spark, sf001))
+    # offsets and row indices both come from the stored, sorted partitions
+    assert plan.count("Scan ExistingRDD") == 2
+    assert "RangePartitioning" not in plan
