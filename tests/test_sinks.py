@@ -119,3 +119,14 @@ def test_positions_split_a_hot_key_over_partitions(spark):
     assert sorted(r["position"] for r in ranked.collect()) == list(range(1, 901))
     per_part = ranked.where(F.col("word") == "hot").groupBy(spark_partition_id()).count().collect()
     assert len(per_part) > 1
+
+
+def test_row_ties_do_not_depend_on_arrival_order(spark):
+    from quarry.operators.relational import _with_row_tie
+    rows = [("b", 2), ("a", 1), ("b", 2), (None, 3), ("a", 1), ("c", None)]
+    ties = []
+    for arrival in (rows, list(reversed(rows)), rows[3:] + rows[:3]):
+        df = spark.createDataFrame(arrival, "w string, n int").coalesce(1)
+        ties.append(sorted(((r["w"] or ""), r["n"] or 0, r["_tie"])
+                           for r in _with_row_tie(df).collect()))
+    assert ties[0] == ties[1] == ties[2]
