@@ -130,3 +130,11 @@ def test_row_ties_do_not_depend_on_arrival_order(spark):
         ties.append(sorted(((r["w"] or ""), r["n"] or 0, r["_tie"])
                            for r in _with_row_tie(df).collect()))
     assert ties[0] == ties[1] == ties[2]
+
+
+def test_positions_over_rows_with_map_and_variant_columns(spark):
+    df = (spark.createDataFrame([(i % 3, f'{{"a": {i}}}') for i in range(20)], "k int, j string")
+          .select("k", F.parse_json("j").alias("v"), F.create_map(F.lit("x"), F.col("k")).alias("m")))
+    rows = sorted(ordered_positions(df, [F.col("k")], 3).collect(), key=lambda r: r["position"])
+    assert [r["position"] for r in rows] == list(range(1, 21))
+    assert [r["k"] for r in rows] == sorted(r["k"] for r in rows)
