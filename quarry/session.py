@@ -17,9 +17,11 @@ def build_session(app_name: str = "quarry", master: str | None = None,
     """Build (or reuse) a session with the settings these jobs assume.
 
     AQE stays on so shuffle partition counts adapt to the data; the time zone is pinned
-    to UTC so timestamp text round-trips; the UI stays off for batch runs. In local mode
-    the driver is also the executor, so ``driver_memory`` sizes the only heap there is; it
-    takes effect only when this call starts the JVM.
+    to UTC so timestamp text round-trips; the UI stays off for batch runs; Spark removes
+    the checkpoint files of data no longer referenced (ordered outputs checkpoint their
+    sorted partitions), so the shared checkpoint folder does not grow run after run. In
+    local mode the driver is also the executor, so ``driver_memory`` sizes the only heap
+    there is; it takes effect only when this call starts the JVM.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,7 +31,8 @@ def build_session(app_name: str = "quarry", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC"))
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if driver_memory:
