@@ -24,6 +24,8 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--seed", type=int, default=42)
     args = ap.parse_args(argv)
     spark = build_session("quarry-cluster-export")
+    # by default Spark cuts files by the number of cores; the sample must not depend on it
+    spark.conf.set("spark.sql.files.minPartitionNum", "64")
     lines = read_lines(spark, args.input)
     out = export_cluster_sample(spark, lines, args.output, args.k, args.fraction, args.seed)
     print(f"wrote {out.count()} sampled rows to {args.output}")

@@ -11,8 +11,19 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A decimal number as text: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent, surrounded by any number of spaces.
-DECIMAL_NUMBER = r" *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
+# fraction), optional exponent, surrounded by any number of spaces. Each text matches in one
+# way only, so a line of many numbers with a late fault is refused in linear time.
+DECIMAL_NUMBER = r" *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
+
+# Upper bound on centre values (k x d) shipped to every task. Centres come from a fit with
+# a chosen k or from a supplied table; beyond this bound the caller must reduce k.
+MAX_CENTER_VALUES = 2_000_000
+
+
+def check_center_values(k: int, width: int) -> None:
+    """Refuse centres too many or too wide to ship to every task."""
+    if k * width > MAX_CENTER_VALUES:
+        raise ValueError(f"{k} centres of width {width} exceed the {MAX_CENTER_VALUES} value bound")
 
 
 def _col(c) -> Column:
@@ -121,6 +132,7 @@ def nearest_centers(features, center_sets: Sequence[Sequence[tuple[int, Sequence
                          key=lambda t: t[0])
         if not ordered:
             raise ValueError("no centres given")
+        check_center_values(len(ordered), len(ordered[0][1]))
         prepared.append((np.array([i for i, _ in ordered], dtype=np.int64),
                          np.array([v for _, v in ordered], dtype=np.float64)))
     fields = ", ".join(f"cluster_{i} long, d2_{i} double" for i in range(len(prepared)))

@@ -20,11 +20,8 @@ from pyspark.sql import functions as F
 
 import numpy as np
 
-from quarry.functions.numeric import nearest_centers, nearest_kernel, vector_block
-
-# Upper bound on centre values (k x d) shipped to every task. Centres come from a fit with
-# a chosen k or from a supplied table; beyond this bound the caller must reduce k.
-MAX_CENTER_VALUES = 2_000_000
+from quarry.functions.numeric import (check_center_values, nearest_centers, nearest_kernel,
+                                      vector_block)
 
 Centers = list[tuple[int, list[float]]]
 
@@ -47,8 +44,7 @@ def collect_centers(centers: DataFrame, id_col: str = "center_id",
         raise ValueError("centre ids must be distinct")
     if stats["d_min"] != d:
         raise ValueError("centres must have equal widths")
-    if k * d > MAX_CENTER_VALUES:
-        raise ValueError(f"{k} centres of width {d} exceed the {MAX_CENTER_VALUES} value bound")
+    check_center_values(k, d)
     rows = centers.select(id_col, center_col).collect()
     return sorted(((int(r[0]), [float(x) for x in r[1]]) for r in rows), key=lambda t: t[0])
 
@@ -160,13 +156,13 @@ def k_sweep(vectors: DataFrame, ks: Iterable[int], seed: int = 1, features: str
             parallelism: int = 1) -> DataFrame:
     """Fit k-means for each k and score it by mean Euclidean distance to the nearest centre.
 
-    All fits read one persisted copy of the vectors; with ``parallelism > 1`` the fits are
+    All fits read one persisted copy of the vectors (the caller's, if it is persisted); with ``parallelism > 1`` the fits are
     submitted from that many threads so their jobs share the cluster. The scores of all k
     are then computed in a single pass. Returns ``(k int, score double)``.
     """
     ks = list(ks)
     spark = vectors.sparkSession
-    cached = vectors.select(features).persist(StorageLevel.MEMORY_AND_DISK)
+    cached, own = _persisted(vectors)
     try:
         fitted = _fit_all(cached, ks, seed, features, parallelism)
         best = nearest_centers(F.col(features), [fitted[k] for k in ks])
@@ -174,7 +170,8 @@ def k_sweep(vectors: DataFrame, ks: Iterable[int], seed: int = 1, features: str
         row = scored.agg(*[F.avg(F.sqrt(F.col(f"b.d2_{i}"))).alias(f"s{k}")
                            for i, k in enumerate(ks)]).first()
     finally:
-        cached.unpersist()
+        if own:
+            cached.unpersist()
     return spark.createDataFrame([(k, float(row[f"s{k}"])) for k in ks], "k int, score double")
 
 
@@ -189,7 +186,7 @@ def entropy_sweep(vectors: DataFrame, ks: Iterable[int], seed: int = 1,
     """
     ks = list(ks)
     spark = vectors.sparkSession
-    cached = vectors.select(features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    cached, own = _persisted(vectors)
     try:
         fitted = _fit_all(cached, ks, seed, features, parallelism)
         best = nearest_centers(F.col(features), [fitted[k] for k in ks])
@@ -208,7 +205,8 @@ def entropy_sweep(vectors: DataFrame, ks: Iterable[int], seed: int = 1,
             (F.sum(F.col("size") * F.greatest("h", F.lit(0.0))) / F.sum("size")).alias("score")
         ).collect()
     finally:
-        cached.unpersist()
+        if own:
+            cached.unpersist()
     return spark.createDataFrame(sorted((int(r["k"]), float(r["score"])) for r in rows),
                                  "k int, score double")
 

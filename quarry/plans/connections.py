@@ -39,11 +39,12 @@ def supplied(spark: SparkSession, folder: str) -> clustering.Centers:
 
 # -- parsing and statistics -------------------------------------------------------------
 
-def connection_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse record lines into ``(label, features)`` and quarantine the lines that do not
-    parse; the run is rejected when no line is valid."""
-    work = new_work_dir(spark, "connection-parse")
-    return records.parse_with_quarantine(connection_lines(spark, folder), f"{work}/quarantine")
+def connection_parse(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Parse record lines into ``(label, features)`` and put the lines that do not parse in the
+    new folder ``quarantine``; the run is rejected when no line is valid."""
+    return records.parse_with_quarantine(
+        connection_lines(spark, folder),
+        quarantine or f"{new_work_dir(spark, 'connection-parse')}/quarantine")
 
 
 def label_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,26 +174,26 @@ def _report(counts: DataFrame, path: str, num_partitions: int = 1) -> DataFrame:
     return ranked.select("position", "line")
 
 
-def cluster_label_report(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_label_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The supplied-centre cluster-by-label counts as a fixed-width text report.
 
-    The count table is written once to the job's folder; the report lines and the returned
-    positions both read that table, so the records are parsed and scored once.
+    The count table is written once, to ``counts`` under ``output``; the lines in ``report``
+    and the returned positions both read that table, so the records are parsed and scored once.
     """
-    work = new_work_dir(spark, "cluster-label-report")
+    work = output or new_work_dir(spark, "cluster-label-report")
     counts = spark.read.parquet(_write_parquet(cluster_label_counts(spark, folder),
                                                f"{work}/counts"))
     return _report(counts, f"{work}/report")
 
 
-def nearest_center_export(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_center_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export ``cluster,f1,...,f38`` lines (nearest supplied centre, no label) and return
     ``(cluster, features)``.
 
-    The assigned rows are written once as Parquet; the text lines are written from that
-    table, so records are parsed and scored once.
+    The assigned rows are written once as Parquet, to ``rows`` under ``output``; the text in
+    ``lines`` is written from that table, so records are parsed and scored once.
     """
-    work = new_work_dir(spark, "nearest-center-export")
+    work = output or new_work_dir(spark, "nearest-center-export")
     assigned = clustering.assign(connection_vectors(spark, folder), supplied(spark, folder))
     rows = spark.read.parquet(_write_parquet(assigned.select("cluster", "features"),
                                              f"{work}/rows"))
@@ -302,33 +303,43 @@ def raw_k_sweep(spark: SparkSession, folder: str, ks=RAW_KS, seed: int = SEED,
     mean distance to the nearest centre: ``(k, score)``. Fits share one persisted copy of the
     vectors and up to ``parallelism`` of them run at once."""
     print_label_histogram(spark, folder)
-    return clustering.k_sweep(connection_vectors(spark, folder), ks, seed,
+    return clustering.k_sweep(connection_vectors(spark, folder).select("features"), ks, seed,
                               parallelism=parallelism)
 
 
+def _standardized(vectors: DataFrame) -> DataFrame:
+    """``vectors`` standardized and persisted; the parsed copy is released before any fit."""
+    parsed = vectors.persist()
+    try:
+        scaled = features.standardize(parsed).persist()
+        scaled.count()
+        return scaled
+    finally:
+        parsed.unpersist()
+
+
 def standardized_k_sweep(spark: SparkSession, folder: str, ks=STANDARDIZED_KS,
-                         seed: int = SEED, parallelism: int = 5) -> DataFrame:
-    """Print the label histogram, standardize, then fit every k concurrently and report the
-    mean distance of the standardized vectors: ``(k, score)``."""
+                         seed: int = SEED, parallelism: int = 2) -> DataFrame:
+    """Print the label histogram, standardize, then fit k-means for every k, up to
+    ``parallelism`` at once, and report the mean distance of the standardized vectors:
+    ``(k, score)``."""
     print_label_histogram(spark, folder)
-    parsed = connection_vectors(spark, folder).select("features").persist()
+    scaled = _standardized(connection_vectors(spark, folder).select("features"))
     try:
-        return clustering.k_sweep(features.standardize(parsed), ks, seed,
-                                  parallelism=parallelism)
+        return clustering.k_sweep(scaled, ks, seed, parallelism=parallelism)
     finally:
-        parsed.unpersist()
+        scaled.unpersist()
 
 
 def standardized_entropy_sweep(spark: SparkSession, folder: str, ks=STANDARDIZED_KS,
-                               seed: int = SEED, parallelism: int = 5) -> DataFrame:
+                               seed: int = SEED, parallelism: int = 2) -> DataFrame:
     """Fit k-means on standardized vectors for each k and score each fit by size-weighted
     label entropy: ``(k, score)``."""
-    parsed = connection_vectors(spark, folder).persist()
+    scaled = _standardized(connection_vectors(spark, folder))
     try:
-        return clustering.entropy_sweep(features.standardize(parsed), ks, seed,
-                                        parallelism=parallelism)
+        return clustering.entropy_sweep(scaled, ks, seed, parallelism=parallelism)
     finally:
-        parsed.unpersist()
+        scaled.unpersist()
 
 
 def cluster_sample_export(spark: SparkSession, folder: str, output: str | None = None,
@@ -350,17 +361,18 @@ def export_cluster_sample(spark: SparkSession, lines: DataFrame, output: str, k:
                           key_cols: list[str] | None = None) -> DataFrame:
     """The export job over any frame of record lines (column ``value``).
 
-    With ``key_cols`` the sample is keyed on those columns; otherwise Spark's seeded
-    Bernoulli sampler is used, which repeats on the same input layout.
+    The sample is keyed on ``key_cols``. Without them each line is numbered by its place in
+    the input's splits before anything is spread over the cores, so the same splits give the
+    same sample on any number of cores.
     """
-    lines = spread(lines.select("value", *(key_cols or [])))
-    parsed = records.parse_records(lines, keep=tuple(key_cols or ())).persist()
+    if not key_cols:
+        key_cols = ["_line"]
+        lines = lines.withColumn("_line", F.monotonically_increasing_id())
+    parsed = records.parse_records(spread(lines.select("value", *key_cols)),
+                                   keep=tuple(key_cols)).persist()
     try:
         centers = clustering.fit_kmeans(parsed.select("features"), k, seed)
-        if key_cols:
-            sample = clustering.keyed_sample(parsed, fraction, seed, key_cols)
-        else:
-            sample = parsed.sample(False, fraction, seed)
+        sample = clustering.keyed_sample(parsed, fraction, seed, key_cols)
         out = (clustering.assign(sample, centers)
                .select(F.col("cluster").cast("int").alias("cluster"), "features"))
         rows = _write_parquet(out, f"{output.rstrip('/')}/rows")

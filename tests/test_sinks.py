@@ -81,13 +81,15 @@ def test_ordered_positions_match_a_sort(spark):
 def test_literal_pairs_sorted_into_partitions(spark, tmp_dir):
     from quarry.operators.relational import sort_into_partitions
     from quarry.sources.literal import pairs_frame
-    pairs = pairs_frame(spark, [("hello", 4), ("nihao", 6), ("hhh", 1), ("dsf", 3), ("sdf", 56)])
+    pairs = pairs_frame(spark, [("plum", 7), (None, 7), ("fig", 7), ("kiwi", 2)] + [
+        (f"w{i:02}", 10 + i) for i in range(14)])
     ordered = sort_into_partitions(pairs, [F.col("count").asc(), F.col("word").asc()], 10)
     out = f"{tmp_dir}/pairs"
     ordered.select(pair_line("word", "count").alias("value")).write.text(out)
     parts = sorted(glob.glob(os.path.join(out, "part-*")))
     lines = [ln.rstrip("\n") for p in parts for ln in open(p, encoding="utf-8")]
-    assert lines == ["(hhh,1)", "(dsf,3)", "(hello,4)", "(nihao,6)", "(sdf,56)"]
+    assert lines[:4] == ["(kiwi,2)", "(null,7)", "(fig,7)", "(plum,7)"]
+    assert lines[4:] == [f"(w{i:02},{10 + i})" for i in range(14)]
 
 
 def test_log_series(spark):
