@@ -117,7 +117,11 @@ def fit_quality(examples: list[tuple[str, int]], width: int = 16, epochs: int =
     if not examples:
         weights["o"][:] = 0
         return AttentionModel(weights, np.zeros(FEATURES, np.float32), np.ones(FEATURES, np.float32))
-    x, first = encode_passages([t for t, _ in examples])
+    parts = [encode_passages([t for t, _ in examples[i:i + 100]]) for i in range(0, len(examples), 100)]
+    before = np.cumsum([0] + [len(x) for x, _ in parts])
+    x = np.concatenate([x for x, _ in parts])
+    first = np.concatenate([own + offset for (_, own), offset in zip(parts, before)])
+    del parts
     y = np.array([label for _, label in examples], np.float32)
     model = AttentionModel(weights, x.mean(0), x.std(0) + np.float32(0.02))
     ends = np.append(first[1:], len(x))

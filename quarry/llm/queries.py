@@ -19,7 +19,7 @@ from quarry.session import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOXIC_FROM, GOOD_FROM = 0.3, 0.7
-TOXIC_EXAMPLES, QUALITY_EXAMPLES, SAMPLE_TEXTS = 4000, 4000, 2000
+TOXIC_EXAMPLES, QUALITY_EXAMPLES, SAMPLE_TEXTS = 4000, 2500, 2000
 
 
 def rank_file() -> str:
