@@ -15,6 +15,7 @@ from quarry.operators import clustering, features, records
 from quarry.operators.relational import ordered_positions
 from quarry.session import new_work_dir, read_table
 from quarry.sinks.text import write_lines, write_ordered_lines
+from quarry.sources import literal
 from quarry.sources.text import spread
 
 SEED = 42
@@ -52,6 +53,13 @@ def label_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return records.label_histogram(read_table(spark, folder, "connection_log"))
 
 
+def log_series(spark: SparkSession, folder: str) -> DataFrame:
+    """``(x, ln_x)`` for x = 1 to the number of valid records: the logarithms that entropy
+    scores over those records need, made by the executors."""
+    n = connection_vectors(spark, folder).count()
+    return literal.log_series(spark, n).select(F.col("x").cast("double").alias("x"), "ln_x")
+
+
 def print_label_histogram(spark: SparkSession, folder: str) -> None:
     """Print ``label count`` lines, most frequent first (streamed a partition at a time)."""
     for row in label_histogram(spark, folder).orderBy("position").toLocalIterator():

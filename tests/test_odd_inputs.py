@@ -97,3 +97,12 @@ def test_exported_sample_keeps_the_same_lines_on_any_number_of_cores(spark, sf00
         out = connections.export_cluster_sample(spark, lines, f"{tmp_dir}/{cores}", k=3, fraction=0.2)
         found.append(sorted(r["features"] for r in out.collect()))
     assert found[0] == found[1] and found[0]
+
+
+def test_log_series_ends_at_the_number_of_valid_records(spark, sf0001, tmp_dir):
+    import math
+    rows = sorted(map(tuple, connections.log_series(spark, sf0001).collect()))
+    assert len(rows) == connections.connection_vectors(spark, sf0001).count()
+    assert rows[0] == (1.0, 0.0) and rows[-1] == (len(rows), pytest.approx(math.log(len(rows))))
+    spark.createDataFrame([("no record",)], "value string").write.parquet(f"{tmp_dir}/connection_log.parquet")
+    assert connections.log_series(spark, tmp_dir).count() == 0
