@@ -19,6 +19,8 @@ from quarry.llm.texts import map_texts
 
 PASSAGE = 512
 REPEAT_BUCKETS = 256
+# encoding takes some fifty bytes of memory for each byte of text
+PIECE_BYTES = 1_000_000
 
 
 def _kinds() -> np.ndarray:
@@ -152,4 +154,4 @@ def score_quality(docs: DataFrame, model: AttentionModel, keep: list[str],
     def prepare():
         return lambda texts: [model.forward(*encode_passages(texts))["score"].astype(np.float64)]
 
-    return map_texts(docs, keep, text, [StructField("score", DoubleType())], prepare)
+    return map_texts(docs, keep, text, [StructField("score", DoubleType())], prepare, PIECE_BYTES)

@@ -27,12 +27,13 @@ def pieces(texts: pa.Array, most: int = PIECE_BYTES) -> Iterator[tuple[int, int]
 
 
 def map_texts(docs: DataFrame, keep: Sequence[str], text: str, fields: Sequence[StructField],
-              prepare: Callable[[], Callable[[list[str]], list]]) -> DataFrame:
+              prepare: Callable[[], Callable[[list[str]], list]],
+              piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Columns ``keep`` of every row, followed by ``fields`` computed from its whole text.
 
     ``prepare`` runs once per task and returns a function from a list of texts to one
     sequence of values per field. A null text counts as empty. Only the named columns
-    travel to Python, a few megabytes of text at a time, so extra columns of any name do no
+    travel to Python, about ``piece_bytes`` of text at a time, so extra columns of any name do no
     harm and very long texts only make their own piece larger.
     """
     kept = [docs.schema[name] for name in keep]
@@ -43,7 +44,7 @@ def map_texts(docs: DataFrame, keep: Sequence[str], text: str, fields: Sequence[
         compute = prepare()
         for batch in batches:
             texts = batch.column(len(kept))
-            for start, stop in pieces(texts):
+            for start, stop in pieces(texts, piece_bytes):
                 values = compute([t or "" for t in texts.slice(start, stop - start).to_pylist()])
                 columns = [batch.column(i).slice(start, stop - start) for i in range(len(kept))]
                 columns += [pa.array(v, type=arrow.field(len(kept) + i).type)
