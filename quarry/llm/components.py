@@ -40,9 +40,10 @@ def connected(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
     names = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("name", F.col("node"))
     turn = 0
     while left_over:
-        turn += 1
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        order, own = F.xxhash64(F.lit(turn), "b"), F.xxhash64(F.lit(turn), "a")
+        # a seed given as text stays out of the generated code, so all rounds share one compilation
+        order, own = (F.xxhash64(F.lit(str(turn)), end) if turn else F.col(end) for end in ("b", "a"))
+        turn += 1
         joined, _ = settled(both.groupBy("a").agg(F.min(order).alias("first"), F.min_by("b", order).alias("b"))
                             .select("a", F.when(F.col("first") < own, F.col("b")).otherwise(F.col("a")).alias("to")),
                             2 * left_over)
