@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.streaming.counts import label_counts, latest_snapshot, run_complete, token_counts
+from quarry.operators import clustering, records
+from quarry.streaming.counts import (hourly_token_counts, label_counts, latest_snapshot, most_frequent,
+                                     run_complete, token_counts)
 
 
 # Oracle for the final running token count: every value split at single spaces, leading and
@@ -56,3 +59,41 @@ def stream_label_histogram(spark: SparkSession, source: str, output: str,
     q = run_complete(label_counts(lines), f"{output}/snapshots", f"{output}/checkpoint")
     q.awaitTermination()
     return latest_snapshot(spark, f"{output}/snapshots")
+
+
+def stream_hourly_top_words(spark: SparkSession, lines: DataFrame, output: str, n: int = 10,
+                            until_stopped: bool = False) -> DataFrame:
+    """The ``n`` most frequent words of each hour in any stream of ``(sent_at, value)`` lines.
+
+    After every micro-batch the current ``(hour, value, count)`` is written under
+    ``output/snapshots``; running again with the same ``output`` resumes. Returns the latest
+    result once the waiting lines are done or, with ``until_stopped``, the query is stopped.
+    """
+    q = run_complete(hourly_token_counts(lines), f"{output}/snapshots", f"{output}/checkpoint",
+                     available_now=not until_stopped, result=lambda counts: most_frequent(counts, n))
+    q.awaitTermination()
+    return latest_snapshot(spark, f"{output}/snapshots")
+
+
+def stream_connection_alerts(spark: SparkSession, lines: DataFrame, centers: clustering.Centers,
+                             output: str, quarantine: str | None = None, threshold: float = 10_000,
+                             until_stopped: bool = False) -> DataFrame:
+    """Alerts ``(value, cluster, distance)`` for the records in any stream of lines that lie
+    farther than ``threshold`` from every centre.
+
+    Each micro-batch adds a folder of alerts under ``output/alerts`` and one of invalid lines
+    under ``quarantine``. A batch that is repeated after a stop rewrites its own folders, so
+    no alert is lost or doubled. Ends like ``stream_hourly_top_words``.
+    """
+    quarantine = quarantine or f"{output}/quarantine"
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        scored = clustering.assign(records.parse_records(batch, keep=("value",)), centers, once=True)
+        alerts = scored.where(F.col("distance") > threshold).select(
+            "value", F.col("cluster").cast("long").alias("cluster"), "distance")
+        alerts.write.mode("overwrite").parquet(f"{output}/alerts/epoch={batch_id}")
+        records.quarantine_records(batch).write.mode("overwrite").parquet(f"{quarantine}/epoch={batch_id}")
+
+    writer = lines.writeStream.option("checkpointLocation", f"{output}/checkpoint").foreachBatch(save)
+    (writer if until_stopped else writer.trigger(availableNow=True)).start().awaitTermination()
+    return spark.read.parquet(f"{output}/alerts").drop("epoch")

@@ -13,8 +13,9 @@ idempotent. The memory sink is for tests only: it lives on the driver.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -50,18 +51,32 @@ def label_counts(lines: DataFrame, column: str = "value") -> DataFrame:
     return labels.groupBy("label").count()
 
 
+def hourly_token_counts(lines: DataFrame) -> DataFrame:
+    """Running count ``(hour, value, count)`` of the non-empty tokens of ``value`` in the clock
+    hour of ``sent_at``. Lines count in the hour they were sent, however late they arrive."""
+    toks = lines.select("sent_at", F.explode(F.split("value", " ")).alias("value"))
+    return (toks.where("value <> ''").groupBy(F.window("sent_at", "1 hour").alias("w"), "value").count()
+            .select(F.col("w.start").alias("hour"), "value", "count"))
+
+
+def most_frequent(counts: DataFrame, n: int) -> DataFrame:
+    """Of each hour, the tokens that fewer than ``n`` others exceed in count; ties stay."""
+    by_count = Window.partitionBy("hour").orderBy(F.desc("count"))
+    return counts.withColumn("_rank", F.rank().over(by_count)).where(F.col("_rank") <= n).drop("_rank")
+
+
 def run_complete(agg: DataFrame, snapshots: str, checkpoint: str,
-                 available_now: bool = True, processing_time: str | None = None
-                 ) -> StreamingQuery:
+                 available_now: bool = True, processing_time: str | None = None,
+                 result: Callable[[DataFrame], DataFrame] = lambda table: table) -> StreamingQuery:
     """Start ``agg`` in complete mode, writing the whole result table after every batch.
 
     ``snapshots`` is a folder, or ``"console"`` to print each complete table instead.
     With ``available_now`` the query processes what is there (in as many micro-batches as
     the source's per-trigger limits give) and stops; otherwise it runs on ``processing_time``
-    until stopped.
+    until stopped. ``result`` turns the complete table into the one that a snapshot holds.
     """
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{snapshots.rstrip('/')}/epoch={batch_id}")
+        result(batch).write.mode("overwrite").parquet(f"{snapshots.rstrip('/')}/epoch={batch_id}")
 
     writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if snapshots == "console":
