@@ -7,11 +7,12 @@ k-means fits, sweeps over k and exports.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.formatting import csv_vector_line, fixed_width_line
-from quarry.operators import clustering, features, records
+from quarry.operators import clustering, features, label_classifier, records
 from quarry.operators.relational import ordered_positions
 from quarry.session import new_work_dir, read_table
 from quarry.sinks.text import write_lines, write_ordered_lines
@@ -350,6 +351,25 @@ def standardized_entropy_sweep(spark: SparkSession, folder: str, ks=STANDARDIZED
         scaled.unpersist()
 
 
+def connection_label_classifier(spark: SparkSession, folder: str, model: str | None = None,
+                                share: float = 0.2, seed: int = SEED) -> DataFrame:
+    """Learn to tell a record's label from its other fields and test that on held-out records.
+
+    The trained model is saved in the new folder ``model`` and read back to predict. Copies of
+    a line count once, and about ``share`` of the lines are held out. Returns
+    ``(label, predicted, count)`` over the held-out lines.
+    """
+    model = model or f"{new_work_dir(spark, 'label-classifier')}/model"
+    held_out = label_classifier.held_out("value", share, seed)
+    rows = label_classifier.record_fields(connection_lines(spark, folder)).persist()
+    try:
+        label_classifier.fit_label_tree(rows.where(~held_out), seed=seed).write().save(model)
+    finally:
+        rows.unpersist()
+    predicted = PipelineModel.load(model).transform(rows.where(held_out))
+    return predicted.groupBy("label", "predicted").count()
+
+
 def cluster_sample_export(spark: SparkSession, folder: str, output: str | None = None,
                           k: int = 100, fraction: float = 0.05, seed: int = SEED) -> DataFrame:
     """Fit k-means on all raw vectors, keep a repeatable ``fraction`` of the valid records,
