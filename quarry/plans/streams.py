@@ -34,28 +34,30 @@ def line_file_stream(spark: SparkSession, source: str, schema: str,
             .parquet(source))
 
 
-def stream_word_count(spark: SparkSession, source: str, output: str,
+def stream_word_count(spark: SparkSession, source: str | DataFrame, output: str,
                       files_per_batch: int = 1) -> DataFrame:
-    """Running count of every space-separated token of the lines arriving in ``source``.
+    """Running count of every space-separated token of the lines arriving in ``source``, a
+    folder of Parquet files or any stream with a column ``value``.
 
     The complete table is written after every micro-batch under ``output/snapshots``; state
     lives in ``output/checkpoint``, so running again resumes where the last run stopped.
     Returns the latest complete table ``(value, count)``.
     """
-    lines = line_file_stream(spark, source, "seq long, sent_at timestamp_ntz, value string",
-                             files_per_batch)
+    lines = source if isinstance(source, DataFrame) else line_file_stream(
+        spark, source, "seq long, sent_at timestamp_ntz, value string", files_per_batch)
     q = run_complete(token_counts(lines), f"{output}/snapshots", f"{output}/checkpoint")
     q.awaitTermination()
     return latest_snapshot(spark, f"{output}/snapshots")
 
 
-def stream_label_histogram(spark: SparkSession, source: str, output: str,
+def stream_label_histogram(spark: SparkSession, source: str | DataFrame, output: str,
                            files_per_batch: int = 1) -> DataFrame:
     """Running count of record labels over the record lines arriving in ``source``.
 
     Same layout and restart behaviour as ``stream_word_count``; returns ``(label, count)``.
     """
-    lines = line_file_stream(spark, source, "value string", files_per_batch)
+    lines = source if isinstance(source, DataFrame) else line_file_stream(
+        spark, source, "value string", files_per_batch)
     q = run_complete(label_counts(lines), f"{output}/snapshots", f"{output}/checkpoint")
     q.awaitTermination()
     return latest_snapshot(spark, f"{output}/snapshots")
