@@ -1,7 +1,7 @@
 """Secrets in texts: assigned values, access keys, long hex strings and high-entropy strings.
 
 Beside fixed patterns, every long unbroken string is looked at through a sliding window. For
-hex digits and for base-64 characters, the Shannon entropy of the window is kept up to date
+hex digits, digits with letters of one case, and base-64 characters, the Shannon entropy of the window is kept up to date
 from character counts as it moves. Where it passes the limit of the string's class, the string
 is random enough to be a key. An allow-list keeps known harmless strings out.
 """
@@ -28,6 +28,9 @@ CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}")
 # bits per character in a window of twenty: random hex has about 3.3, random base 64 about 4.1
 HEX_BITS, BASE64_BITS = 3.0, 3.8
 HEX_ONLY = re.compile(r"[0-9a-fA-F]+")
+# digits with letters of one case, as in base 36 and base 32: 99 of 100 random windows have more bits
+ONE_CASE = ((re.compile(rf"(?<![A-Za-z0-9])[a-z0-9]{{{WINDOW},}}(?![A-Za-z0-9])"), 3.4),
+            (re.compile(rf"(?<![A-Za-z0-9])[A-Z0-9]{{{WINDOW},}}(?![A-Za-z0-9])"), 3.3))
 # strings that look random but are no secrets: examples, identifiers, checksums with a label
 ALLOWED = (r"(?i)example|sample|dummy|x{6,}|0{8,}|1234567890",
            r"[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}",
@@ -36,7 +39,7 @@ ALLOWED = (r"(?i)example|sample|dummy|x{6,}|0{8,}|1234567890",
 
 def highest_entropy(string: str, window: int = WINDOW) -> float:
     """The largest Shannon entropy, in bits per character, of any window of ``string``."""
-    gain = [0.0] + [n * math.log2(n) for n in range(1, window + 1)]
+    gain = [0.0] + [n * math.log2(n) for n in range(1, window + 2)]
     counts: dict[str, int] = {}
     total = least = 0.0
     for i, c in enumerate(string):
@@ -58,11 +61,15 @@ def is_random(string: str) -> bool:
 
     Keys mix letters and digits; words and joined words, numbers and paths don't pass.
     """
+    def passes(part: str, bits: float) -> bool:
+        return not part.isdigit() and not part.isalpha() and highest_entropy(part) >= bits
+
     if HEX_ONLY.fullmatch(string):
-        return not string.isdigit() and not string.isalpha() and highest_entropy(string) >= HEX_BITS
+        return passes(string, HEX_BITS)
     mixed = (any(c.isdigit() for c in string) and any(c.islower() for c in string)
              and any(c.isupper() for c in string))
-    return mixed and highest_entropy(string) >= BASE64_BITS
+    return (mixed and highest_entropy(string) >= BASE64_BITS
+            or any(passes(part, bits) for pattern, bits in ONE_CASE for part in pattern.findall(string)))
 
 
 class SecretFinder:
