@@ -105,15 +105,17 @@ def random_odds(seed: int, *columns: str) -> Column:
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES,
                 seed: int = 42, doc_id: str = "doc_id", text: str = "text",
-                source: str = "source") -> DataFrame:
+                source: str = "source", drawn_by: str | None = None) -> DataFrame:
     """``(doc_id, size, source_size, target, taken)`` of every row; ``taken`` counts words.
 
     A document's size is its number of words, 0 for null and empty texts, which are never
     taken. A null source is a source. Rows repeated with the same id and size share their
-    draw and are ranked in an arbitrary but fixed order of equals; nothing is dropped.
+    draw and are ranked in an arbitrary but fixed order of equals; nothing is dropped. With
+    ``drawn_by``, that column takes the id's place in the draw.
     """
     checkpoint_root(docs.sparkSession)
-    sized = (docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
+    sized = (docs.select(F.col(doc_id).alias("doc_id"), F.col(drawn_by or doc_id).alias("drawn_by"),
+                         F.col(source).alias("source"),
                          F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
              .withColumn("source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
              .checkpoint())
@@ -126,10 +128,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
                    F.col("target") - F.col("copies") * F.col("source_size"), F.lit(0.0)))
                .drop("source").checkpoint())
     chances = inclusion(sized, targets.select("source_key", "need")).join(targets, "source_key")
-    odds = random_odds(seed, "doc_id", "size") * (1 - F.col("chance"))
+    odds = random_odds(seed, "drawn_by", "size") * (1 - F.col("chance"))
     ranked = (chances.withColumn("order", F.when(F.col("chance") > 0, odds / (odds + F.col("chance")))
                                  .otherwise(F.lit(1.0)))
-              .withColumn("row_key", F.xxhash64(F.lit(seed + 1), "doc_id", "size")))
+              .withColumn("row_key", F.xxhash64(F.lit(seed + 1), "drawn_by", "size")))
     return take_words(ranked).select(
         F.col("doc_id").alias(doc_id), "size", "source_size", "target",
         (F.col("size") * (F.col("copies") + F.col("sampled").cast("int"))).cast("long").alias("taken"))
