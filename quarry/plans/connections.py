@@ -61,10 +61,14 @@ def log_series(spark: SparkSession, folder: str) -> DataFrame:
     return literal.log_series(spark, n).select(F.col("x").cast("double").alias("x"), "ln_x")
 
 
-def print_label_histogram(spark: SparkSession, folder: str) -> None:
-    """Print ``label count`` lines, most frequent first (streamed a partition at a time)."""
-    for row in label_histogram(spark, folder).orderBy("position").toLocalIterator():
-        print(row["label"], row["count"])
+def write_label_histogram(spark: SparkSession, folder: str) -> str:
+    """Write ``label count`` lines, most frequent first, to a new folder; print and return its path."""
+    path = f"{new_work_dir(spark, 'label-histogram')}/lines"
+    line = F.concat_ws(" ", "label", F.col("count").cast("string"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_ordered_lines(label_histogram(spark, folder), line, [F.col("position")], path, parts)
+    print(path)
+    return path
 
 
 def feature_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,10 +312,10 @@ def fitted_cluster_label_report(spark: SparkSession, folder: str, k: int = 2,
 
 def raw_k_sweep(spark: SparkSession, folder: str, ks=RAW_KS, seed: int = SEED,
                 parallelism: int = 2) -> DataFrame:
-    """Print the label histogram, then fit k-means on raw vectors for each k and report the
+    """Write the label histogram, then fit k-means on raw vectors for each k and report the
     mean distance to the nearest centre: ``(k, score)``. Fits share one persisted copy of the
     vectors and up to ``parallelism`` of them run at once."""
-    print_label_histogram(spark, folder)
+    write_label_histogram(spark, folder)
     return clustering.k_sweep(connection_vectors(spark, folder).select("features"), ks, seed,
                               parallelism=parallelism)
 
@@ -329,10 +333,10 @@ def _standardized(vectors: DataFrame) -> DataFrame:
 
 def standardized_k_sweep(spark: SparkSession, folder: str, ks=STANDARDIZED_KS,
                          seed: int = SEED, parallelism: int = 2) -> DataFrame:
-    """Print the label histogram, standardize, then fit k-means for every k, up to
+    """Write the label histogram, standardize, then fit k-means for every k, up to
     ``parallelism`` at once, and report the mean distance of the standardized vectors:
     ``(k, score)``."""
-    print_label_histogram(spark, folder)
+    write_label_histogram(spark, folder)
     scaled = _standardized(connection_vectors(spark, folder).select("features"))
     try:
         return clustering.k_sweep(scaled, ks, seed, parallelism=parallelism)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+from pathlib import Path
 
 from quarry.operators.relational import half_open_range
 from quarry.plans import connections, shops, text
@@ -74,3 +75,13 @@ def test_positions_read_checkpointed_sorted_partitions(spark, sf001):
     # offsets and row indices both come from the stored, sorted partitions
     assert plan.count("Scan ExistingRDD") == 2
     assert "RangePartitioning" not in plan
+
+
+def test_label_histogram_is_written_in_order(spark, sf0001):
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        path = connections.write_label_histogram(spark, sf0001)
+    assert printed.getvalue() == f"{path}\n"
+    want = connections.label_histogram(spark, sf0001).orderBy("position").collect()
+    got = [line for part in sorted(Path(path.removeprefix("file:")).glob("part-*"))
+           for line in part.read_text().splitlines()]
+    assert got == [f"{r['label']} {r['count']}" for r in want]
