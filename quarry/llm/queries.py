@@ -12,19 +12,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, line_dedup, mixing, pii, quality, rules, secret_scan, simhash, topk, toxicity
+from quarry.llm import (bpe, collocations, divergence, line_dedup, mixing, packing, pii, quality, rules, secret_scan,
+                        simhash, topk, toxicity)
 from quarry.llm.labels import bounded_sample, held_out, labelled_sample
 from quarry.llm.spans import count_kind, written
 from quarry.session import read_table
 
-RANK_FILE = "byte_bpe_50k.tiktoken"
+RANK_FILE, WORD_TOKENIZER = "byte_bpe_50k.tiktoken", "word_bpe_49k.json"
 TOXIC_FROM, GOOD_FROM = 0.3, 0.7
 TOXIC_EXAMPLES, QUALITY_EXAMPLES, SAMPLE_TEXTS = 4000, 2500, 2000
 
 
+def tokenizer_file(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def rank_file() -> str:
-    """Path of the rank file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+    return tokenizer_file(RANK_FILE)
 
 
 def _sha256(column: str):
@@ -108,3 +113,21 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by kind and all spans."""
     docs = read_table(spark, folder, "documents")
     return _span_digests(secret_scan.find_secrets(docs, ["doc_id"]), secret_scan.RULE_KINDS)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's tokens in sequences of 4096 tokens."""
+    docs = read_table(spark, folder, "documents")
+    pieces = packing.cut_documents(docs, tokenizer_file(WORD_TOKENIZER), ["doc_id"]).select(
+        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
+    return packing.pack_pieces(pieces, ["doc_id", "piece", "ids_crc32"])
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that make them stand out."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
