@@ -29,9 +29,8 @@ TERM_BYTES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)
 SHARE, SMOOTHING = 1_000_000_000, 5
 LEAST_DOCS, TOP_TERMS = 30, 50
 LEAF = 16
-# entries counted before they leave a task, bytes of a text split at a time, and a block's size
-COUNTED, SPLIT_BYTES = 300_000, 1_000_000
-BLOCK_TERMS, BLOCK_ENTRIES = 16_384, 1_000_000
+# entries counted before they leave a task, bytes of a text split at a time, and terms in a block
+COUNTED, SPLIT_BYTES, BLOCK_TERMS = 300_000, 1_000_000, 1024
 
 COUNTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()),
                     ("count", pa.int64()), ("docs", pa.int64())])
@@ -48,11 +47,14 @@ def terms(text: str) -> Iterator[list[bytes]]:
         start = end
 
 
-def count_terms(docs: DataFrame, lang: str = "lang", source: str = "source", text: str = "text") -> DataFrame:
-    """``(lang, source, term, count, docs)``: occurrences of each term, and documents with it.
+def count_terms(docs: DataFrame, least_docs: int = LEAST_DOCS, lang: str = "lang", source: str = "source",
+                text: str = "text") -> DataFrame:
+    """``(lang, source, term, count)``: occurrences of terms in at least ``least_docs`` documents of
+    their language.
 
     Every lang and source that occur together also have a row with an empty term and no counts.
-    Null counts as empty. Each task adds up what it has seen before it passes counts on.
+    Null counts as empty. Each task adds up what it has seen before it passes counts on. Most
+    terms are rare; they go as soon as the counts of a term stand together.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted: dict[tuple[str, str], tuple[Counter, Counter]] = {}
@@ -83,8 +85,10 @@ def count_terms(docs: DataFrame, lang: str = "lang", source: str = "source", tex
 
     filled = docs.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(n)
                            for c, n in ((lang, "lang"), (source, "source"), (text, "text"))])
+    in_lang = F.sum("docs").over(Window.partitionBy("lang", "term"))
     return (filled.mapInArrow(count, "lang string, source string, term string, count long, docs long")
-            .groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")))
+            .withColumn("docs", in_lang).where((F.col("docs") >= least_docs) | (F.col("term") == ""))
+            .groupBy("lang", "term", "source").agg(F.sum("count").alias("count")))
 
 
 def share(count: Column, total: Column, kept: Column) -> Column:
@@ -177,21 +181,17 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top: int =
     as empty ones, repeated rows each time; an empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
-    counts = count_terms(docs, lang, source, text).checkpoint()
-    kept = (counts.where("term <> ''").groupBy("lang", "term")
-            .agg(F.sum("count").alias("everywhere"), F.sum("docs").alias("docs"))
-            .where(F.col("docs") >= least_docs).drop("docs"))
-    held = counts.drop("docs").join(kept, ["lang", "term"]).checkpoint()
-    languages = (held.groupBy("lang").agg(F.sum("count").alias("in_lang"), F.count("*").alias("entries"))
-                 .join(held.select("lang", "term").distinct().groupBy("lang").agg(F.count("*").alias("terms")), "lang"))
-    sources = (counts.where("term = ''").select("lang", "source")
-               .join(held.groupBy("lang", "source").agg(F.sum("count").alias("in_source")), ["lang", "source"], "left")
-               .join(languages, "lang", "left")
-               .na.fill(0, ["in_source", "in_lang", "entries", "terms"])
-               .withColumn("blocks", F.greatest(F.lit(1), F.ceil(F.col("terms") / BLOCK_TERMS),
-                                                F.ceil(F.col("entries") / BLOCK_ENTRIES)).cast("long"))
-               .checkpoint())
-    shares = (held.join(sources, ["lang", "source"])
+    counts = count_terms(docs, least_docs, lang, source, text).checkpoint()
+    held = counts.where("term <> ''")
+    kept = held.groupBy("lang", "term").agg(F.sum("count").alias("everywhere"))
+    languages = kept.groupBy("lang").agg(F.sum("everywhere").alias("in_lang"), F.count("*").alias("terms"))
+    by_lang = (counts.where("term = ''").groupBy("lang").agg(F.count("*").alias("sources"))
+               .join(languages, "lang", "left").na.fill(0)
+               .withColumn("blocks", F.greatest(F.lit(1), F.ceil(F.col("terms") / F.greatest(
+                   F.lit(BLOCK_TERMS), "sources"))).cast("long")))
+    sources = (counts.groupBy("lang", "source").agg(F.sum("count").alias("in_source"))
+               .join(by_lang, "lang").checkpoint())
+    shares = (held.join(kept, ["lang", "term"]).join(sources, ["lang", "source"])
               .withColumn("share", share(F.col("count"), F.col("in_source"), F.col("terms"))))
 
     block = F.pmod(F.xxhash64("term"), "blocks")

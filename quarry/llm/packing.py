@@ -12,6 +12,7 @@ looks up every document's place.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, insort
 from array import array
 from collections.abc import Iterator
@@ -29,6 +30,18 @@ from quarry.session import checkpoint_root
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
+# how the tokenizer splits text into words, for ASCII and the letters of Latin-1 in UTF-8; what
+# touches other characters stays whole
+LATIN = rb"\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]"
+WORDS = re.compile(rb"(?>[a-z]+(?:LATIN[a-z]*)*|'s|'t|'re|'ve|'m|'ll|'d|[!-/:-@\[-`{-~]+|[0-9]|(?:LATIN[a-z]*)+)"
+                   rb"(?![\x00-\x08\x0e-\x1f\x7f-\xc2\xc4-\xff]|\xc3[\x97\xb7])|[^\t-\r ]+"
+                   .replace(b"LATIN", LATIN)).findall
+IS_PLAIN = re.compile(rb"(?:[!-~]|%s)+" % LATIN).fullmatch
+# the tokenizer's model writes bytes as characters: those that can't be printed get others
+UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_NAMES = {b: 256 + i for i, b in enumerate(UNPRINTED)}
+# stands between pieces that are encoded together; a word of its own with one id
+MARK, MARKED_TOGETHER = b"\x01", 10_000
 # documents of one length are numbered in so many groups
 NUMBERED_IN = 1024
 # steps that the search may take before the best plan so far counts, and fillings tried at each
@@ -212,26 +225,46 @@ class Places:
         return self.base[at] + within // self.each[at], self.offset[at] + within % self.each[at] * lengths
 
 
-def tokenizer_encoder(path_or_json: str, end_id: int):
-    """A function from texts to packed ids, each text ending in ``end_id``.
+class WordTokenizer:
+    """Packed ids of texts as the tokenizer gives them, which gets every different word once.
 
-    Texts are cut at spaces, which no token spans, and repeated chunks are encoded once.
+    Plain words and signs go to the tokenizer's model. Where other characters join them, everything up to the next white space goes to the whole tokenizer, many such pieces
+    together with marks between them.
     """
-    from tokenizers import Tokenizer
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(path_or_json)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    known, end = Remembered(), array("I", [end_id]).tobytes()
-
-    def make(chunks: list[str]) -> Iterator[bytes]:
-        return (array("I", e.ids).tobytes() for e in tokenizer.encode_batch(chunks, add_special_tokens=False))
-
-    def encode(texts: list[str]) -> list[list[bytes]]:
-        cut = [text.split(" ") for text in texts]
-        packed = known.holding(set().union(*cut), make).__getitem__
-        return [[b"".join(map(packed, chunks)) + end for chunks in cut]]
-    return encode
+    def __init__(self, content: str):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(content)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model, self.known = self.tokenizer.model, Remembered()
+
+    def whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def learn(self, words: list[bytes]) -> list[bytes]:
+        """Packed ids of words that were not met before."""
+        names = {word: word.decode() if word.isascii() else
+                 word.decode().lower().encode().decode("latin-1").translate(BYTE_NAMES)
+                 for word in words if IS_PLAIN(word)}
+        found = {word: array("I", [token.id for token in self.model.tokenize(name)]).tobytes()
+                 for word, name in names.items()}
+        other = [word for word in words if word not in found]
+        marked = [word for word in other if MARK not in word]
+        mark = self.whole(MARK.decode())[0]
+        for start in range(0, len(marked), MARKED_TOGETHER):
+            some = marked[start:start + MARKED_TOGETHER]
+            ids = self.whole((b" " + MARK + b" ").join(some).decode())
+            ends = np.flatnonzero(ids == mark).tolist()
+            found.update((word, ids[a:b].tobytes()) for word, a, b in
+                         zip(some, [0, *(end + 1 for end in ends)], [*ends, len(ids)], strict=True))
+        return [found[word] if word in found else self.whole(word.decode()).tobytes() for word in words]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [WORDS(text.encode().lower()) for text in texts]
+        packed = self.known.holding(set().union(*split), self.learn).__getitem__
+        return [b"".join(map(packed, words)) for words in split]
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, keep: list[str], text: str = "text",
@@ -240,13 +273,18 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, keep: list[str], text: s
 
     A document is its text's ids (packed, unsigned 32-bit, little-endian) and ``end_id``; only
     one longer than ``size`` is cut. Null and empty texts are the end id alone. The tokenizer
-    file is read by the driver and broadcast: a vocabulary, a few megabytes. Its tokens may not
-    span spaces.
+    file is read by the driver and broadcast: a vocabulary, a few megabytes. It has to split texts as
+    ``WORDS`` does.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
-    whole = map_texts(docs, keep, text, [StructField("token_ids", BinaryType())],
-                      lambda: tokenizer_encoder(content.value, end_id))
+    end = array("I", [end_id]).tobytes()
+
+    def prepare():
+        encode = WordTokenizer(content.value).encode
+        return lambda texts: [[ids + end for ids in encode(texts)]]
+
+    whole = map_texts(docs, keep, text, [StructField("token_ids", BinaryType())], prepare)
     last = F.floor((F.octet_length("token_ids") - 1) / (4 * size)).cast("int")
     parts = F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(
         F.col("token_ids"), i * (4 * size) + 1, F.lit(4 * size)))
