@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType, StructField
 
-from quarry.llm.texts import map_texts
+from quarry.llm.remembered import Remembered
+from quarry.llm.texts import PIECE_BYTES, map_texts
 
 # how a text is split into pre-tokens; merges never cross them
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 BLOCK_BITS = 8
 BLOCK_MASK = (1 << BLOCK_BITS) - 1
-REMEMBERED = 150_000
 LONGEST_TOGETHER = 64
 
 
@@ -187,29 +187,29 @@ class Codec:
         self.pairs = Pairs(ranks)
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
-
-    def _learn(self, pre_tokens: set[str]) -> None:
-        """Encode the pre-tokens not met before, short ones together and long ones alone."""
-        short = []
-        for pre_token in pre_tokens:
-            piece = pre_token.encode()
+        self.chunks, self.words = Remembered(), Remembered()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Packed ids of pre-tokens, short ones merged together and long ones alone."""
+        found, short = {}, []
+        for word in words:
+            piece = word.encode()
             rank = self.ranks.get(piece)
             if rank is not None:
-                self.known[pre_token] = rank.to_bytes(4, "little")
+                found[word] = rank.to_bytes(4, "little")
             elif len(piece) <= LONGEST_TOGETHER:
-                short.append((pre_token, piece))
+                short.append((word, piece))
             else:
-                self.known[pre_token] = np.array(merge(piece, self.ranks), "<u4").tobytes()
+                found[word] = np.array(merge(piece, self.ranks), "<u4").tobytes()
         if short:
-            self.known.update(zip([s for s, _ in short], merge_together(
+            found.update(zip([s for s, _ in short], merge_together(
                 [piece for _, piece in short], self.single, self.pairs)))
+        return [found[word] for word in words]
 
     def _split_chunk(self, chunk: str) -> list[str]:
         if chunk.isalpha():
             return [" " + chunk]
-        if chunk[-1] in ".," and chunk[:-1].isalpha():
+        if chunk[-1:] in (".", ",") and chunk[:-1].isalpha():
             return [" " + chunk[:-1], chunk[-1]]
         return self.split(" " + chunk)
 
@@ -220,28 +220,24 @@ class Codec:
         cut there and repeated chunks are looked up. The first chunk, and every text where
         a space stands beside other white space, is split by the pattern as it is.
         """
-        if len(self.chunks) > REMEMBERED:
-            self.chunks.clear()
-            self.known.clear()
         cut = [text.split(" ") for text in texts]
-        new = {chunk: () for chunk in set().union(*cut) if chunk not in self.chunks}
-        odd = {chunk for chunk in new if not chunk or chunk[0].isspace() or chunk[-1].isspace()}
-        for chunk in odd:
-            del new[chunk]
-        whole = {}
+        firsts = [[chunks[0]] for chunks in cut]
+        distinct = set().union(*[chunks[1:] for chunks in cut])
+        odd = {chunk for chunk in distinct.union(*firsts) if not chunk or chunk[0].isspace() or chunk[-1].isspace()}
         for i, chunks in enumerate(cut):
             if odd and len(chunks) > 1 and not odd.isdisjoint(chunks):
-                whole[i], cut[i] = self.split(texts[i]), []
-            else:
-                whole[i] = self.split(chunks[0])
-        for chunk in new:
-            new[chunk] = self._split_chunk(chunk)
-        self._learn({p for some in (new, whole) for split in some.values() for p in split
-                     if p not in self.known})
-        known = self.known.__getitem__
-        self.chunks.update((chunk, b"".join(map(known, split))) for chunk, split in new.items())
-        return [b"".join(map(known, whole[i])) + b"".join(map(self.chunks.__getitem__, chunks[1:]))
-                for i, chunks in enumerate(cut)]
+                firsts[i], cut[i] = [texts[i]], []
+        split_firsts, own = [self.split(first) for first, in firsts], []
+
+        def encode_new(chunks: list[str]) -> list[bytes]:
+            """Packed ids of new chunks, and of the firsts, whose words are merged with theirs."""
+            split = [self._split_chunk(chunk) for chunk in chunks]
+            word = self.words.holding(set().union(*split, *split_firsts), self._encode_words).__getitem__
+            own.extend(b"".join(map(word, words)) for words in split_firsts)
+            return [b"".join(map(word, words)) for words in split]
+
+        known = self.chunks.holding(distinct - odd, encode_new).__getitem__
+        return [first + b"".join(map(known, chunks[1:])) for first, chunks in zip(own, cut)]
 
     def decode(self, packed: bytes) -> bytes:
         """The bytes that packed ids stand for; an id outside the vocabulary raises KeyError."""
@@ -268,11 +264,12 @@ def codec(rank_lines: bytes) -> Codec:
 
 
 def encode_texts(docs: DataFrame, rank_file: str, keep: list[str], text: str = "text",
-                 decoded: bool = False) -> DataFrame:
+                 decoded: bool = False, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Columns ``keep`` and ``token_ids``, the packed ids of each whole text.
 
     With ``decoded``, ``decoded`` holds the bytes that decoding those ids gives back. Null
-    and empty texts have no ids; repeated rows stay; an empty table gives an empty table.
+    and empty texts have no ids; repeated rows stay; an empty table gives an empty table. With less
+    text at a time (``piece_bytes``) tasks need less memory and more time.
     The rank file is read by the driver and broadcast: a vocabulary, about a megabyte.
     """
     lines = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
@@ -287,7 +284,7 @@ def encode_texts(docs: DataFrame, rank_file: str, keep: list[str], text: str = "
             return [packed, [own.decode(p) for p in packed]] if decoded else [packed]
         return compute
 
-    return map_texts(docs, keep, text, fields, prepare)
+    return map_texts(docs, keep, text, fields, prepare, piece_bytes)
 
 
 def decode_ids(encoded: DataFrame, rank_file: str, ids: str = "token_ids") -> DataFrame:
