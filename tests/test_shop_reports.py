@@ -70,7 +70,9 @@ def test_neighbours_equal_comparing_all_pairs(spark):
                         for other, theirs in places.items() if other != shop)[:5]
         for rank, (distance, other) in enumerate(others, 1):
             assert got[shop, rank][1] == pytest.approx(distance, abs=1e-3)
-            assert got[shop, rank][0] == other or distance < 0.01
+                # two names of one point are equally far but for rounding
+                same = next((pair for pair in ({"p1", "p2"}, {"d1", "d2"}) if other in pair), {other})
+                assert got[shop, rank][0] in same
 
 
 def test_few_or_no_neighbours(spark):
