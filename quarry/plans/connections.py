@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.formatting import csv_vector_line, fixed_width_line
-from quarry.operators import clustering, features, label_classifier, records
+from quarry.operators import clustering, features, label_classifier, quantiles, records
 from quarry.operators.relational import ordered_positions
 from quarry.session import new_work_dir, read_table
 from quarry.sinks.text import write_lines, write_ordered_lines
@@ -413,3 +413,15 @@ def export_cluster_sample(spark: SparkSession, lines: DataFrame, output: str, k:
         return result
     finally:
         parsed.unpersist()
+
+
+def connection_feature_quantiles(spark: SparkSession, folder: str, summaries: str | None = None) -> DataFrame:
+    """How each feature is distributed within each label: ``(label, pos, percentile, n, value)``.
+
+    The log's summaries are added to the collection ``summaries``, and the report is made from all
+    summaries there, so earlier logs need not be read again.
+    """
+    summaries = summaries or f"{new_work_dir(spark, 'feature-quantiles')}/summaries"
+    vectors = connection_vectors(spark, folder)
+    quantiles.feature_summaries(vectors).write.mode("append").parquet(summaries)
+    return quantiles.feature_quantiles(spark.read.parquet(summaries))
