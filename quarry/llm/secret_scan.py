@@ -13,7 +13,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from quarry.llm.spans import Span, find_spans
+from quarry.llm.spans import Covered, Span, find_spans
 
 RULE_KINDS = ("assign", "access", "hex")
 KINDS = (*RULE_KINDS, "entropy")
@@ -87,11 +87,11 @@ class SecretFinder:
     def find(self, text: str) -> tuple[list[Span], list[Span]]:
         """Spans of the fixed patterns, and all spans; each by start, then kind."""
         rules = self.rules(text)
-        added = []
+        covered, added = Covered(rules), []
         for m in CANDIDATE.finditer(text):
-            if (is_random(m[0]) and not any(p.search(m[0]) for p in self.allowed)
-                    and not any(start < m.end() and m.start() < end for _, start, end in rules)):
-                added.append(("entropy", *m.span()))
+            span = ("entropy", *m.span())
+            if not covered.meets(span) and is_random(m[0]) and not any(p.search(m[0]) for p in self.allowed):
+                added.append(span)
         return rules, sorted(rules + added, key=lambda s: (s[1], KINDS.index(s[0]))) if added else rules
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,33 @@ from quarry.llm.texts import map_texts
 
 # kind, first code point, code point after the last
 Span = tuple[str, int, int]
+
+
+class Covered:
+    """The stretches of a text that given spans cover, for looking up overlaps by bisection."""
+
+    def __init__(self, spans: Sequence[Span] = ()):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for _, start, end in sorted(spans, key=lambda s: s[1]):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, span: Span) -> bool:
+        """Whether ``span`` shares a character with a covered stretch."""
+        at = bisect_left(self.starts, span[2])
+        return at > 0 and self.ends[at - 1] > span[1]
+
+    def add(self, span: Span) -> None:
+        """Cover ``span``, which meets no stretch so far."""
+        at = bisect_left(self.starts, span[1])
+        self.starts.insert(at, span[1])
+        self.ends.insert(at, span[2])
+
+
 SPAN_TYPE = ArrayType(StructType([StructField("kind", StringType()), StructField("start", IntegerType()),
                                   StructField("end", IntegerType())]))
 
