@@ -85,3 +85,9 @@ def test_label_histogram_is_written_in_order(spark, sf0001):
     got = [line for part in sorted(Path(path.removeprefix("file:")).glob("part-*"))
            for line in part.read_text().splitlines()]
     assert got == [f"{r['label']} {r['count']}" for r in want]
+
+
+def test_documents_are_parsed_once(spark, sf0001):
+    documents = shops._documents(spark, sf0001).where("age >= 12")
+    plan = documents._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") + plan.count("try_parse_json") == 1
