@@ -22,6 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.functions.text import last_field, word_tokens
 
 
+KEPT_SNAPSHOTS = 2
+
+
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """A stream of text lines read from a TCP socket (column ``value``).
 
@@ -65,6 +68,11 @@ def most_frequent(counts: DataFrame, n: int) -> DataFrame:
     return counts.withColumn("_rank", F.rank().over(by_count)).where(F.col("_rank") <= n).drop("_rank")
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def run_complete(agg: DataFrame, snapshots: str, checkpoint: str,
                  available_now: bool = True, processing_time: str | None = None,
                  result: Callable[[DataFrame], DataFrame] = lambda table: table) -> StreamingQuery:
@@ -73,10 +81,17 @@ def run_complete(agg: DataFrame, snapshots: str, checkpoint: str,
     ``snapshots`` is a folder, or ``"console"`` to print each complete table instead.
     With ``available_now`` the query processes what is there (in as many micro-batches as
     the source's per-trigger limits give) and stops; otherwise it runs on ``processing_time``
-    until stopped. ``result`` turns the complete table into the one that a snapshot holds.
+    until stopped. Of the snapshots that this run writes, the last ``KEPT_SNAPSHOTS`` stay: one for
+    those who read while the next is written. ``result`` turns the complete table into the one that a snapshot holds.
     """
+    written: list[str] = []
+
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        result(batch).write.mode("overwrite").parquet(f"{snapshots.rstrip('/')}/epoch={batch_id}")
+        path = f"{snapshots.rstrip('/')}/epoch={batch_id}"
+        result(batch).write.mode("overwrite").parquet(path)
+        written.append(path)
+        while len(written) > KEPT_SNAPSHOTS:
+            _remove(batch.sparkSession, written.pop(0))
 
     writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if snapshots == "console":
