@@ -183,3 +183,24 @@ def test_kernel_gives_infinite_rows_the_first_centre_at_infinite_distance():
     got, d2 = nearest_kernel()(x, np.array([4, 7]), np.array([[0.0, 0.0], [1.0, 1.0]]))
     assert got.tolist() == [4, 7, 4]
     assert d2.tolist() == [np.inf, 0.0, np.inf]
+
+
+def test_fits_of_a_sweep_share_start_and_passes(spark, monkeypatch):
+    df, _ = _blobs(spark)
+    starts, passes = [], []
+    fit, sums = clustering.fit_kmeans, clustering.center_sums_of_each
+    monkeypatch.setattr(clustering, "fit_kmeans", lambda v, k, *a, **b: starts.append(k) or fit(v, k, *a, **b))
+    monkeypatch.setattr(clustering, "center_sums_of_each",
+                        lambda v, sets, *a: passes.append(len(sets)) or sums(v, sets, *a))
+    assert {r["k"] for r in clustering.entropy_sweep(df, [2, 3, 4, 5]).collect()} == {2, 3, 4, 5}
+    assert starts == [5]
+    assert passes[:2] == [1, 4] and len(passes) <= 21
+
+
+def test_sets_refined_together_equal_sets_refined_alone(spark):
+    df, _ = _blobs(spark)
+    sets = [[(0, [10.0, 10.0, 10.0]), (1, [90.0, 10.0, 0.0])],
+            [(4, [0.0, 0.0, 1.0]), (2, [10.0, 90.0, 40.0]), (9, [1e6, 1e6, 1e6])]]
+    for together, own in zip(clustering.refine_together(df, sets), sets, strict=True):
+        for (i, a), (j, b) in zip(together, clustering.refine_centers(df, own), strict=True):
+            assert i == j and np.allclose(a, b, rtol=1e-12)
