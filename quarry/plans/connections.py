@@ -317,12 +317,12 @@ def fitted_cluster_label_report(spark: SparkSession, folder: str, k: int = 2,
 
 
 def raw_k_sweep(spark: SparkSession, folder: str, ks=RAW_KS, seed: int = SEED,
-                parallelism: int = 2) -> DataFrame:
+                parallelism: int | None = None) -> DataFrame:
     """Write the label histogram, then fit k-means on raw vectors for each k and report the
     mean distance to the nearest centre: ``(k, score)``. Fits share one persisted copy of the
     vectors and up to ``parallelism`` of them run at once."""
     write_label_histogram(spark, folder)
-    return clustering.k_sweep(connection_vectors(spark, folder).select("features"), ks, seed,
+    return clustering.k_sweep(held_vectors(spark, folder).select("features"), ks, seed,
                               parallelism=parallelism)
 
 

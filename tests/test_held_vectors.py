@@ -7,7 +7,8 @@ import pytest
 from quarry.plans import connections
 from quarry.sources import text
 
-JOBS = ["standardized_entropy_sweep"]
+JOBS = ["standardized_entropy_sweep",
+        "raw_k_sweep"]
 
 
 class Parsed(Exception):
