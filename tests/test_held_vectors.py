@@ -8,7 +8,8 @@ from quarry.plans import connections
 from quarry.sources import text
 
 JOBS = ["standardized_entropy_sweep",
-        "raw_k_sweep"]
+        "raw_k_sweep",
+        "standardized_k_sweep"]
 
 
 class Parsed(Exception):
