@@ -242,7 +242,7 @@ def kmeans_refine_supplied(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_fit(spark: SparkSession, folder: str, k: int = 100, seed: int = SEED) -> DataFrame:
     """Fit k-means on the raw vectors; ``(cluster, center, size)`` per returned centre."""
-    vectors = connection_vectors(spark, folder).select("features").persist()
+    vectors = held_vectors(spark, folder).select("features").persist()
     try:
         centers = clustering.fit_kmeans(vectors, k, seed)
         return clustering.center_sizes(spark, vectors, centers)

@@ -9,7 +9,8 @@ from quarry.sources import text
 
 JOBS = ["standardized_entropy_sweep",
         "raw_k_sweep",
-        "standardized_k_sweep"]
+        "standardized_k_sweep",
+        "kmeans_fit"]
 
 
 class Parsed(Exception):
