@@ -406,7 +406,7 @@ def export_cluster_sample(spark: SparkSession, lines: DataFrame, output: str, k:
     if not key_cols:
         key_cols = ["_line"]
         lines = lines.withColumn("_line", F.monotonically_increasing_id())
-    parsed = records.parse_records(spread(lines.select("value", *key_cols)),
+    parsed = records.parse_records(in_even_parts(lines.select("value", *key_cols)),
                                    keep=tuple(key_cols)).persist()
     try:
         centers = clustering.fit_kmeans(parsed.select("features"), k, seed)

@@ -10,7 +10,8 @@ from quarry.sources import text
 JOBS = ["standardized_entropy_sweep",
         "raw_k_sweep",
         "standardized_k_sweep",
-        "kmeans_fit"]
+        "kmeans_fit",
+        "cluster_sample_export"]
 
 
 class Parsed(Exception):
