@@ -301,7 +301,7 @@ def fitted_cluster_label_report(spark: SparkSession, folder: str, k: int = 2,
     the printed report and the result read it.
     """
     work = new_work_dir(spark, "fitted-cluster-label-report")
-    vectors = connection_vectors(spark, folder).persist()
+    vectors = held_vectors(spark, folder).persist()
     try:
         centers = clustering.fit_kmeans(vectors.select("features"), k, seed)
         counts = clustering.cluster_label_counts(clustering.assign(vectors, centers))

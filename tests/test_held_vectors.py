@@ -11,7 +11,8 @@ JOBS = ["standardized_entropy_sweep",
         "raw_k_sweep",
         "standardized_k_sweep",
         "kmeans_fit",
-        "cluster_sample_export"]
+        "cluster_sample_export",
+        "fitted_cluster_label_report"]
 
 
 class Parsed(Exception):
