@@ -12,7 +12,8 @@ JOBS = ["standardized_entropy_sweep",
         "standardized_k_sweep",
         "kmeans_fit",
         "cluster_sample_export",
-        "fitted_cluster_label_report"]
+        "fitted_cluster_label_report",
+        "fitted_distances"]
 
 
 class Parsed(Exception):
