@@ -13,7 +13,8 @@ JOBS = ["standardized_entropy_sweep",
         "kmeans_fit",
         "cluster_sample_export",
         "fitted_cluster_label_report",
-        "fitted_distances"]
+        "fitted_distances",
+        "fitted_farthest_connections"]
 
 
 class Parsed(Exception):
