@@ -96,7 +96,7 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     the standardized table written to the job's folder, which is what is returned.
     """
     work = new_work_dir(spark, "standardize")
-    parsed = connection_vectors(spark, folder).persist()
+    parsed = held_vectors(spark, folder).persist()
     try:
         scaled = features.standardize(parsed).select("label", "features")
         return spark.read.parquet(_write_parquet(scaled, f"{work}/standardized"))

@@ -14,7 +14,8 @@ JOBS = ["standardized_entropy_sweep",
         "cluster_sample_export",
         "fitted_cluster_label_report",
         "fitted_distances",
-        "fitted_farthest_connections"]
+        "fitted_farthest_connections",
+        "standardize_features"]
 
 
 class Parsed(Exception):
