@@ -15,7 +15,8 @@ JOBS = ["standardized_entropy_sweep",
         "fitted_cluster_label_report",
         "fitted_distances",
         "fitted_farthest_connections",
-        "standardize_features"]
+        "standardize_features",
+        "kmeans_refine_supplied"]
 
 
 class Parsed(Exception):
