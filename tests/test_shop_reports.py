@@ -75,6 +75,16 @@ def test_neighbours_equal_comparing_all_pairs(spark):
             assert got[shop, rank][0] in same
 
 
+def test_crowded_positions_send_on_few_pairs(spark, monkeypatch):
+    sent, closest = [], neighbours._closest
+    monkeypatch.setattr(neighbours, "_closest", lambda pairs, of, n: sent.append(pairs.count()) or closest(pairs, of, n))
+    rows = [(f"{i:03}", 5.0 + i % 3 * 1e-7, 5.0) for i in range(300)]
+    found = neighbours.nearest(spark.createDataFrame(rows, "_id string, lng double, lat double"), 5)
+    assert found.count() == 5 * 300
+    # three positions take six pairs from each cell near them; then every id takes its position's six
+    assert all(pairs <= 3 * 27 * 6 for pairs in sent[:-1]) and sent[-1] <= 300 * 6
+
+
 def test_few_or_no_neighbours(spark):
     place = lambda rows: neighbours.nearest(spark.createDataFrame(rows, "_id string, lng double, lat double")).count()
     assert [place([]), place([("a", 1.0, 1.0)] * 2), place([("a", 1.0, 1.0), ("b", -100.0, 3.0)])] == [0, 0, 2]
