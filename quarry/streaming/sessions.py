@@ -19,6 +19,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 EPOCH = "1970-01-01"
 MICROS = 1_000_000
+# users are dealt into so many groups; a saved stream can only go on with the same number
+USER_GROUPS = 16_384
 # start and end in microseconds, ids of the events, ids of the purchases among them
 Session = tuple[int, int, set[int], set[int]]
 CHANGES = "user_id long, start long, end long, events long, purchases long"
@@ -57,9 +59,10 @@ def changes(before: list[Session], after: list[Session]) -> list[tuple[int, int,
 def session_changes(events: DataFrame, gap_minutes: int = 120, lateness: str | None = None) -> DataFrame:
     """A stream of changed sessions ``(user_id, start, end, events, purchases)``.
 
-    A user's sessions are their state. New events extend them, or join two into one. With
-    ``lateness`` (such as ``3 days``) events later than that are left out, and sessions that no
-    event can reach any more leave the state; their last counts stand.
+    Sessions are the state, kept for groups of users, as calling Python for each user would take
+    most of the time. New events extend sessions, or join two into one. With ``lateness`` (such as
+    ``3 days``) events later than that are left out, and sessions that no event can reach any more
+    leave the state; their last counts stand.
     """
     gap = gap_minutes * 60 * MICROS
     timed = (events.where("ts is not null and user_id is not null")
@@ -70,26 +73,33 @@ def session_changes(events: DataFrame, gap_minutes: int = 120, lateness: str | N
         timed = timed.withWatermark("time", lateness)
 
     def update(key: tuple[Any], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        kept = json.loads(state.get[0]) if state.exists else []
-        before = [(start, end, set(own), set(bought)) for start, end, own, bought in kept]
+        users = {user: [(start, end, set(own), set(bought)) for start, end, own, bought in kept]
+                 for user, kept in (json.loads(state.get[0]) if state.exists else [])}
         oldest = state.getCurrentWatermarkMs() * 1000 if lateness else None
-        new = [(at, at, {event}, {event} if bought else set()) for batch in batches
-               for at, event, bought in zip(batch["at"].tolist(), batch["event_id"].tolist(), batch["bought"].tolist())
-               if oldest is None or at >= oldest]
-        after = merge(before + new, gap)
-        rows = changes(before, after)
+        new: dict[int, list[Session]] = {}
+        for batch in batches:
+            for user, at, event, bought in zip(*(batch[c].tolist() for c in ("user_id", "at", "event_id", "bought"))):
+                if oldest is None or at >= oldest:
+                    new.setdefault(user, []).append((at, at, {event}, {event} if bought else set()))
+        rows = []
+        for user, arrived in new.items():
+            before = users.get(user, [])
+            users[user] = merge(before + arrived, gap)
+            rows += [(user, *row) for row in changes(before, users[user])]
         if lateness:
-            after = [session for session in after if session[1] + gap >= oldest]
-        if after:
-            state.update((json.dumps([[s, e, sorted(own), sorted(bought)] for s, e, own, bought in after]),))
+            users = {user: left for user, own in users.items() if (left := [s for s in own if s[1] + gap >= oldest])}
+        if users:
+            state.update((json.dumps([[user, [[s, e, sorted(own), sorted(bought)] for s, e, own, bought in kept]]
+                                      for user, kept in users.items()]),))
             if lateness:
-                state.setTimeoutTimestamp(max(oldest, min(s[1] for s in after) + gap) // 1000 + 1)
+                state.setTimeoutTimestamp(max(oldest, min(s[1] for own in users.values() for s in own) + gap) // 1000 + 1)
         elif state.exists:
             state.remove()
-        yield pd.DataFrame([(key[0], *row) for row in rows], columns=["user_id", "start", "end", "events", "purchases"])
+        yield pd.DataFrame(rows, columns=["user_id", "start", "end", "events", "purchases"])
 
     timeout = GroupStateTimeout.EventTimeTimeout if lateness else GroupStateTimeout.NoTimeout
-    return timed.groupBy("user_id").applyInPandasWithState(update, CHANGES, "sessions string", "update", timeout)
+    return (timed.withColumn("users", F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).cast("int")).groupBy("users")
+            .applyInPandasWithState(update, CHANGES, "sessions string", "update", timeout))
 
 
 def current_sessions(spark: SparkSession, log: str) -> DataFrame:

@@ -100,6 +100,18 @@ def test_sessions_past_the_limit_are_forgotten_but_stay_reported(spark, tmp_dir)
     assert sorted(tuple(r) for r in found.collect()) == [(7, day(1), day(1, 1), 2, 0), (7, day(9), day(9, 1), 2, 0)]
 
 
+def test_many_users_share_few_states(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(sessions, "USER_GROUPS", 3)
+    rows = [(event, datetime(2026, 3, 1 + event // 40), event % 40, "view", None, None) for event in range(80)]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{tmp_dir}/in")
+    changed = sessions.session_changes(spark.readStream.schema(SCHEMA).parquet(f"{tmp_dir}/in"))
+    query = (changed.writeStream.outputMode("update").format("memory").queryName("few_states")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("few_states").distinct().count() == 80
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+
+
 def test_merging_sessions():
     a, b, c = (0, 5, {1}, set()), (20, 20, {2}, {2}), (12, 12, {3}, set())
     assert sessions.merge([b, a], 8) == [a, b]
